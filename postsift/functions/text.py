@@ -87,13 +87,19 @@ def is_placeholder(c) -> Column:
     return F.lower(strip_ws(F.coalesce(_col(c), F.lit("")))).isin(PLACEHOLDER_TEXTS)
 
 
-def _ngrams(tokens: Column, n: int, sep: str) -> Column:
-    """Every run of ``n`` consecutive array elements joined by ``sep``."""
+def ngrams(units, n: int, sep: str) -> Column:
+    """Every run of ``n`` consecutive array elements joined by ``sep``.
+
+    Built from ``n`` shifted slices zipped together, so the cost is linear
+    in the array length.  Pass a column reference (not an expression) as
+    ``units``: a lambda re-evaluates a non-column argument per element.
+    """
+    units = _col(units)
     if n == 1:
-        return tokens
-    count = F.greatest(F.size(tokens) - n + 1, F.lit(0))
-    return F.transform(F.slice(tokens, 1, count),
-                       lambda _x, i: F.array_join(F.slice(tokens, i + 1, n), sep))
+        return units
+    count = F.greatest(F.size(units) - n + 1, F.lit(0))
+    zipped = F.arrays_zip(*[F.slice(units, k + 1, count).alias(f"s{k}") for k in range(n)])
+    return F.transform(zipped, lambda s: F.concat_ws(sep, *[s[f"s{k}"] for k in range(n)]))
 
 
 def word_tokens(c) -> Column:
@@ -102,65 +108,83 @@ def word_tokens(c) -> Column:
                                 F.lit(rf"[{WORD}]{{2,}}"), 0)
 
 
-def word_terms(c, lo: int = 1, hi: int = 2) -> Column:
-    """Word n-grams of lengths ``lo`` to ``hi``, n-grams joined by one space."""
-    tokens = word_tokens(c)
-    return F.concat(*[_ngrams(tokens, n, " ") for n in range(lo, hi + 1)])
-
-
 def code_points(c) -> Column:
     """The characters (code points) of a string as an array."""
     return F.regexp_extract_all(c, F.lit("(?s)."), 0)
 
 
-def char_terms(c, lo: int = 1, hi: int = 2) -> Column:
-    """Character n-grams over the whole lower-cased text.
+def char_units(c) -> Column:
+    """Code points of the lower-cased text with white-space runs of 2+ made one space.
 
-    Runs of two or more white-space characters become one space first;
-    single white-space characters stay as they are.
+    Single white-space characters stay as they are.
     """
     text = F.regexp_replace(F.lower(F.coalesce(_col(c), F.lit(""))), rf"[{WS}]{{2,}}", " ")
-    chars = code_points(text)
-    return F.concat(*[_ngrams(chars, n, "") for n in range(lo, hi + 1)])
+    return code_points(text)
 
 
-def char_wb_terms(c, lo: int = 1, hi: int = 2) -> Column:
-    """Character n-grams inside space-padded words.
+def padded_words(c) -> Column:
+    """White-space tokens of the lower-cased text, each padded with one space on both sides."""
+    return F.transform(whitespace_tokens(F.lower(_col(c))),
+                       lambda w: F.concat(F.lit(" "), w, F.lit(" ")))
+
+
+def analyzer_units(c, analyzer: str) -> Column:
+    """The array an analyzer builds its n-grams from: word tokens, characters or padded words."""
+    if analyzer == "word":
+        return word_tokens(c)
+    if analyzer == "char":
+        return char_units(c)
+    if analyzer == "char_wb":
+        return padded_words(c)
+    raise ValueError(f"unknown analyzer {analyzer!r}")
 
-    Each white-space token w becomes ' ' + w + ' ' of length m.  For n from
-    ``lo`` to ``hi``: while n < m every substring of length n is a term; at
-    the first n >= m the whole padded word is one term and larger n are
-    skipped.
+
+def _char_wb_word_terms(word: Column, lo: int, hi: int) -> Column:
+    """n-grams of one padded word: all substrings while n < m, then the whole word once."""
+    chars = code_points(word)
+    m = F.size(chars)
+    parts = []
+    for n in range(lo, hi + 1):
+        first_whole = F.lit(n) == m if n > lo else F.lit(n) >= m
+        parts.append(F.when(F.lit(n) < m, ngrams(chars, n, ""))
+                     .when(first_whole, F.array(word))
+                     .otherwise(F.array().cast("array<string>")))
+    return F.concat(*parts)
+
+
+def terms_from_units(units, analyzer: str, lo: int = 1, hi: int = 2) -> Column:
+    """Terms of lengths ``lo`` to ``hi`` from an analyzer's unit array column.
+
+    ``word``: tokens joined by one space; ``char``: substrings of the
+    characters; ``char_wb``: inside each space-padded word of length m,
+    every substring while n < m, and at the first n >= m the whole padded
+    word once, larger n skipped.
     """
-    words = whitespace_tokens(F.lower(_col(c)))
-
-    def per_word(w: Column) -> Column:
-        chars = code_points(F.concat(F.lit(" "), w, F.lit(" ")))
-        m = F.size(chars)
-        parts = []
-        for n in range(lo, hi + 1):
-            whole = F.array(F.array_join(chars, ""))
-            # n < m: all substrings; n >= m: the whole word, but only at the
-            # first such n (that is n == lo or n - 1 < m).
-            parts.append(F.when(F.lit(n) < m, _ngrams(chars, n, ""))
-                         .when((F.lit(n) == lo) | (F.lit(n - 1) < m), whole)
-                         .otherwise(F.array().cast("array<string>")))
-        return F.concat(*parts)
-
-    return F.flatten(F.transform(words, per_word))
-
-
-def analyzer_terms(c, analyzer: str, lo: int, hi: int) -> Column:
-    """Terms of one of the three analyzers: ``word``, ``char`` or ``char_wb``."""
+    units = _col(units)
     if analyzer == "word":
-        return word_terms(c, lo, hi)
+        return F.concat(*[ngrams(units, n, " ") for n in range(lo, hi + 1)])
     if analyzer == "char":
-        return char_terms(c, lo, hi)
+        return F.concat(*[ngrams(units, n, "") for n in range(lo, hi + 1)])
     if analyzer == "char_wb":
-        return char_wb_terms(c, lo, hi)
+        return F.flatten(F.transform(units, lambda w: _char_wb_word_terms(w, lo, hi)))
     raise ValueError(f"unknown analyzer {analyzer!r}")
 
 
+def word_terms(c, lo: int = 1, hi: int = 2) -> Column:
+    """Word n-grams of a text (for small tables; prefer units then terms on large ones)."""
+    return terms_from_units(word_tokens(c), "word", lo, hi)
+
+
+def char_terms(c, lo: int = 1, hi: int = 2) -> Column:
+    """Character n-grams of a text."""
+    return terms_from_units(char_units(c), "char", lo, hi)
+
+
+def char_wb_terms(c, lo: int = 1, hi: int = 2) -> Column:
+    """Character n-grams inside padded words of a text."""
+    return terms_from_units(padded_words(c), "char_wb", lo, hi)
+
+
 def md5_rank_key(c, seed: int = 42) -> Column:
     """Lower-case hex md5 of ``'<seed>:' + text``, the seeded shuffle key."""
     return F.md5(F.concat(F.lit(f"{seed}:"), F.coalesce(_col(c), F.lit(""))))

@@ -22,11 +22,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsift.functions.text import clean_text, is_placeholder, md5_rank_key, normalize_whitespace
-from postsift.session import one_row_join
+from postsift.session import one_row_join, spread
 
 SPLIT_NAMES = ("train", "val", "test")
 
@@ -119,6 +120,11 @@ def _largest_remainder(sized: DataFrame, count_col: str) -> DataFrame:
             .drop("_N", "_base", "_rem", "_left", "_pos"))
 
 
+def _exact_ceil(fraction: float, n):
+    """ceil(fraction * n) in exact decimal arithmetic (0.1 * 70 is 7, not 7.000000000000001)."""
+    return F.ceil(F.lit(str(fraction)).cast("decimal(20,10)") * n.cast("decimal(20,0)")).cast("long")
+
+
 def split_quotas(sizes: DataFrame, test_size: float = 0.2, val_size: float = 0.1) -> DataFrame:
     """Per-class row counts of train, val and test under the exact quota rule.
 
@@ -130,11 +136,11 @@ def split_quotas(sizes: DataFrame, test_size: float = 0.2, val_size: float = 0.1
     """
     all_rows = Window.partitionBy(F.lit(1))
     stage1 = sizes.withColumn("_N1", F.sum("count").over(all_rows))
-    stage1 = stage1.withColumn("_K", F.col("_N1") - F.ceil(F.lit(test_size) * F.col("_N1")))
+    stage1 = stage1.withColumn("_K", F.col("_N1") - _exact_ceil(test_size, F.col("_N1")))
     stage1 = _largest_remainder(stage1, "count").withColumnRenamed("keep", "_keep1")
     stage2 = stage1.withColumn("_N2", F.sum("_keep1").over(all_rows))
     stage2 = _largest_remainder(stage2.drop("_K").withColumn(
-        "_K", F.col("_N2") - F.ceil(F.lit(val_size) * F.col("_N2"))), "_keep1")
+        "_K", F.col("_N2") - _exact_ceil(val_size, F.col("_N2"))), "_keep1")
     return stage2.select(
         "label",
         F.col("count").cast("long").alias("n"),
@@ -237,11 +243,15 @@ def preprocess(df: DataFrame, cleaner: str = "clean_text", test_size: float = 0.
     Each removed row is charged to the first step that removes it.
     """
     clean = CLEANERS[cleaner]
-    cleaned = df.select("row_id", clean("text").alias("text"), "label")
+    cleaned = spread(df).select("row_id", clean("text").alias("text"), "label")
     cleaned = cleaned.withColumn("_stage", F.when(is_placeholder("text"), F.lit(1))
                                  .when(F.col("label").isNull(), F.lit(2)).otherwise(F.lit(0)))
+    # The cleaned projection feeds the funnel counts and the deduplication;
+    # persisting it keeps the regex chain from running twice.
+    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     candidates = cleaned.where(F.col("_stage") == 0).drop("_stage")
-    deduped = dedup_first(candidates, key="text", order_col="row_id")
+    deduped = dedup_first(candidates, key="text", order_col="row_id").persist(
+        StorageLevel.MEMORY_AND_DISK)
     labels = label_dictionary(deduped)
     sizes = class_sizes(deduped)
     presplit = (sizes.join(F.broadcast(labels), "label")

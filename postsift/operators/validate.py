@@ -51,6 +51,15 @@ def parse_allowed_labels(raw: str | None) -> tuple:
         return tuple(x.strip() for x in raw.split(",") if x.strip())
 
 
+def _ntok(df: DataFrame):
+    """The token count column: precomputed ``n_tokens`` when present."""
+    return F.col("n_tokens") if "n_tokens" in df.columns else token_count("text")
+
+
+def _blank(df: DataFrame):
+    return F.col("blank") if "blank" in df.columns else is_blank("text")
+
+
 def with_length(df: DataFrame) -> DataFrame:
     """Add ``n_tokens`` (white-space tokens of the raw text, null 0) and ``blank``."""
     return df.withColumn("n_tokens", token_count("text")).withColumn("blank", is_blank("text"))
@@ -64,14 +73,14 @@ def profile(df: DataFrame, num_cols: int | None = None) -> DataFrame:
         F.lit(ncols).cast("int").alias("num_cols"),
         F.count_if(F.col("text").isNull()).alias("missing_text"),
         F.count_if(F.col("label").isNull()).alias("missing_label"),
-        F.count_if(is_blank("text")).alias("empty_after_strip"),
+        F.count_if(_blank(df)).alias("empty_after_strip"),
         F.count_distinct("label").alias("nunique_labels"),
     )
 
 
 def length_stats(df: DataFrame) -> DataFrame:
     """Token-count minimum, quartiles (linear interpolation), maximum, mean and population std."""
-    n = token_count("text")
+    n = _ntok(df)
     return (df.select(n.alias("n"))
             .agg(F.min("n").alias("min"),
                  F.percentile("n", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
@@ -94,7 +103,7 @@ def length_histogram(df: DataFrame, bins: int = 40) -> DataFrame:
     constant column spans lo - 0.5 to lo + 0.5 with every row in the middle
     bin.  Empty bins are listed with count 0.
     """
-    x = df.select(token_count("text").cast("long").alias("x"), F.lit(1).alias("_one"))
+    x = df.select(_ntok(df).cast("long").alias("x"), F.lit(1).alias("_one"))
     bounds = x.groupBy("_one").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     bucket = (F.when(F.col("hi") == F.col("lo"), F.lit(bins // 2))
               .otherwise(F.least(F.expr(f"(x - lo) * {bins} div (hi - lo)"), F.lit(bins - 1)))
@@ -167,7 +176,7 @@ def mark_duplicates(df: DataFrame) -> DataFrame:
 
 def length_violations(df: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Rows strictly under the minimum and strictly over the maximum token count."""
-    n = token_count("text")
+    n = _ntok(df)
     return df.agg(F.count_if(n < rules.min_tokens).cast("long").alias("too_short"),
                   F.count_if(n > rules.max_tokens).cast("long").alias("too_long"))
 
@@ -194,8 +203,8 @@ def flag_bad_rows(df: DataFrame, rules: Rules = Rules()) -> DataFrame:
     An unknown label alone does not flag a row.
     """
     marked = mark_duplicates(df)
-    n = token_count("text")
-    bad = (F.col("text").isNull() | is_blank("text") | F.col("label").isNull()
+    n = _ntok(df)
+    bad = (F.col("text").isNull() | _blank(df) | F.col("label").isNull()
            | (n < rules.min_tokens) | (n > rules.max_tokens) | F.col("dup_text"))
     return marked.withColumn("is_bad", bad).drop("dup_text", "dup_pair")
 
@@ -215,10 +224,10 @@ def summary(df: DataFrame, allowed, rules: Rules = Rules(), num_cols: int | None
     constant key.
     """
     ncols = num_cols if num_cols is not None else len([c for c in df.columns if c != "row_id"])
-    n = token_count("text")
+    n = _ntok(df)
     basics = df.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("text").isNull() | is_blank("text")).alias("n_empty"),
+        F.count_if(F.col("text").isNull() | _blank(df)).alias("n_empty"),
         F.count_if(F.col("label").isNull()).alias("n_missing_label"),
         F.count_distinct("label").alias("nunique_labels"),
         F.count_if(n < rules.min_tokens).alias("too_short"),
@@ -259,6 +268,12 @@ def anomaly_codes(summary_df: DataFrame) -> DataFrame:
             .orderBy("position"))
 
 
+def _type_name(data_type) -> str:
+    """SQL type name as read; timestamps without time zone are reported as ``timestamp``."""
+    name = data_type.simpleString()
+    return "timestamp" if name == "timestamp_ntz" else name
+
+
 def schema_contract(df: DataFrame, allowed, rules: Rules = Rules(),
                     exclude: tuple = ()) -> DataFrame:
     """Column types as read, with required columns, sorted allowed labels and length rules.
@@ -267,7 +282,7 @@ def schema_contract(df: DataFrame, allowed, rules: Rules = Rules(),
     small allowed-label table are read.
     """
     spark = df.sparkSession
-    fields = [(i, f.name, f.dataType.simpleString())
+    fields = [(i, f.name, _type_name(f.dataType))
               for i, f in enumerate(x for x in df.schema.fields if x.name not in exclude)]
     cols = spark.createDataFrame(fields, "position int, column string, data_type string")
     allowed_sorted = (allowed_label_table(spark, allowed)

@@ -25,6 +25,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Only takes effect when the session starts the JVM (local mode).
+    "spark.driver.memory": "16g",
 }
 
 
@@ -107,3 +109,16 @@ def one_row_join(*frames: DataFrame) -> DataFrame:
     for frame in frames[1:]:
         out = out.join(frame.withColumn("_one", F.lit(1)), "_one")
     return out.drop("_one")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition when ``df`` has fewer partitions than the cluster has cores.
+
+    A small input stored as one or two Parquet row groups is read by one or
+    two tasks; row-wise text work after the scan would then leave most
+    cores idle.  Large inputs already have enough splits and pass through.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
