@@ -34,6 +34,8 @@ from postsift.functions.text import clean_text
 from postsift.operators import features as feats
 from postsift.session import bounded_broadcast, materialize
 
+DOCS_PER_PARTITION = 50_000
+
 SETTINGS_SCHEMA = ("analyzer string, ngram_min int, ngram_max int, min_df int, max_features int, "
                    "sentiment_weight double, sentiment_mean double, sentiment_std double, "
                    "c_value double, trained_at timestamp_ntz")
@@ -58,12 +60,15 @@ class LinearModel:
 
 
 def _coef_table(model: LinearModel, labels: list[str]) -> DataFrame:
-    """One row per term with the class weights as columns ``_w0 .. _w{k-1}``."""
-    wide = (model.coefs.groupBy("term_id").pivot("label", labels).agg(F.max("weight"))
-            .na.fill(0.0))
-    return wide.select(F.col("term_id").cast("int"),
-                       *[F.coalesce(F.col(f"`{lab}`"), F.lit(0.0)).alias(f"_w{i}")
-                         for i, lab in enumerate(labels)])
+    """One row per term with the class weights as columns ``_w0 .. _w{k-1}``.
+
+    Conditional aggregates rather than a pivot: labels that differ only in
+    case are distinct classes, but would collide as column names.  Copies of
+    a ``(label, term_id)`` row are equal, so ``max`` picks the weight.
+    """
+    return model.coefs.groupBy(F.col("term_id").cast("int").alias("term_id")).agg(
+        *[F.coalesce(F.max(F.when(F.col("label") == F.lit(lab), F.col("weight"))), F.lit(0.0))
+          .alias(f"_w{i}") for i, lab in enumerate(labels)])
 
 
 @dataclass
@@ -161,7 +166,7 @@ class TrainParams:
     min_df: int = 2
     max_features: int | None = 60000
     sentiment_weight: float = 1.0
-    max_iter: int = 100
+    max_iter: int = 30
     tol: float = 1e-6
 
 
@@ -226,7 +231,9 @@ def train_svm(vectors: DataFrame, weights: dict, c_value: float, params: TrainPa
         total = weights[lab] * counts[lab] + (n_all - counts[lab])
         return lab, _fit_binary(vectors, lab, weights[lab], 1.0, 1.0 / (c_value * total), params)
 
-    with ThreadPoolExecutor(max_workers=min(len(labels), 8)) as pool:
+    # Each iteration of a fit is one small Spark job whose cost is mostly
+    # scheduling latency, so all binary problems are submitted at once.
+    with ThreadPoolExecutor(max_workers=min(len(labels), 32)) as pool:
         return dict(pool.map(fit, labels))
 
 
@@ -261,7 +268,12 @@ def fit_model(train: DataFrame, lexicon: DataFrame, params: TrainParams = TrainP
     mean, std = float(stats["m"] or 0.0), float(stats["s"] or 0.0)
     z = feats.standardize(sent, "compound", mean, std)
     assembled = feats.assemble_features(tf, z, [key], vocab_size)
-    vectors = materialize(feature_vectors(assembled, docs.select(key, "label"), key, vocab_size + 1))
+    vectors = feature_vectors(assembled, docs.select(key, "label"), key, vocab_size + 1)
+    # One partition per DOCS_PER_PARTITION training documents: every
+    # optimizer iteration runs one task per partition, so small training
+    # sets should not pay for idle partitions and large ones still spread.
+    parts = max(1, -(-n_docs // DOCS_PER_PARTITION))
+    vectors = materialize(vectors.repartition(parts))
 
     weights_df = feats.class_weights(docs.select("label"))
     weights = {r["label"]: float(r["weight"]) for r in weights_df.collect()}
