@@ -45,12 +45,12 @@ def strip_ws(c) -> Column:
 
 def token_count(c) -> Column:
     """Number of maximal runs of non-white-space characters; null gives 0."""
-    return F.regexp_count(F.coalesce(_col(c), F.lit("")), F.lit(rf"[^{WS}]+"))
+    return F.regexp_count(F.coalesce(_col(c), F.lit("")), F.lit(rf"[^{WS}]++"))
 
 
 def whitespace_tokens(c) -> Column:
     """Maximal runs of non-white-space characters, in order; null gives []."""
-    return F.regexp_extract_all(F.coalesce(_col(c), F.lit("")), F.lit(rf"[^{WS}]+"), 0)
+    return F.regexp_extract_all(F.coalesce(_col(c), F.lit("")), F.lit(rf"[^{WS}]++"), 0)
 
 
 def is_blank(c) -> Column:

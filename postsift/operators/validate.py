@@ -153,9 +153,10 @@ def pair_counts(df: DataFrame) -> DataFrame:
     return pairs.withColumn("n_text", F.sum("n_pair").over(Window.partitionBy("text")))
 
 
-def duplicate_counts(df: DataFrame) -> DataFrame:
+def duplicate_counts(df: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Rows whose text repeats and rows whose ``(text, label)`` repeats, every member counted."""
-    return pair_counts(df).agg(
+    pairs = pairs if pairs is not None else pair_counts(df)
+    return pairs.agg(
         F.coalesce(F.sum(F.when(F.col("n_text") > 1, F.col("n_pair"))), F.lit(0))
         .cast("long").alias("duplicate_text_rows"),
         F.coalesce(F.sum(F.when(F.col("n_pair") > 1, F.col("n_pair"))), F.lit(0))
@@ -163,9 +164,9 @@ def duplicate_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def mark_duplicates(df: DataFrame) -> DataFrame:
+def mark_duplicates(df: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Add ``dup_text`` and ``dup_pair`` to every row; nulls equal each other."""
-    pairs = pair_counts(df).select(F.col("text").alias("_t"), F.col("label").alias("_l"),
+    pairs = (pairs if pairs is not None else pair_counts(df)).select(F.col("text").alias("_t"), F.col("label").alias("_l"),
                                    "n_pair", "n_text")
     cond = df["text"].eqNullSafe(pairs["_t"]) & df["label"].eqNullSafe(pairs["_l"])
     return (df.join(pairs, cond, "left")
@@ -197,26 +198,28 @@ def unknown_labels(df: DataFrame, allowed) -> DataFrame:
                           .cast("int").alias("position"))
 
 
-def flag_bad_rows(df: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def flag_bad_rows(df: DataFrame, rules: Rules = Rules(), pairs: DataFrame | None = None) -> DataFrame:
     """Add ``is_bad``: null or blank text, null label, too short, too long or repeated text.
 
     An unknown label alone does not flag a row.
     """
-    marked = mark_duplicates(df)
+    marked = mark_duplicates(df, pairs)
     n = _ntok(df)
     bad = (F.col("text").isNull() | _blank(df) | F.col("label").isNull()
            | (n < rules.min_tokens) | (n > rules.max_tokens) | F.col("dup_text"))
     return marked.withColumn("is_bad", bad).drop("dup_text", "dup_pair")
 
 
-def anomaly_sample(df: DataFrame, rules: Rules = Rules(), order_col: str = "row_id") -> DataFrame:
+def anomaly_sample(df: DataFrame, rules: Rules = Rules(), order_col: str = "row_id",
+                   pairs: DataFrame | None = None) -> DataFrame:
     """The first ``rules.sample_rows`` flagged rows in ``order_col`` order, all columns kept."""
-    flagged = flag_bad_rows(df, rules)
+    flagged = flag_bad_rows(df, rules, pairs)
     return (flagged.where("is_bad").drop("is_bad")
             .orderBy(order_col).limit(rules.sample_rows))
 
 
-def summary(df: DataFrame, allowed, rules: Rules = Rules(), num_cols: int | None = None) -> DataFrame:
+def summary(df: DataFrame, allowed, rules: Rules = Rules(), num_cols: int | None = None,
+            pairs: DataFrame | None = None) -> DataFrame:
     """The validation summary: counts, ordered anomaly codes and pass/fail status.
 
     One row: ``rows, cols, nunique_labels, anomalies, majority_class_proportion,
@@ -234,7 +237,7 @@ def summary(df: DataFrame, allowed, rules: Rules = Rules(), num_cols: int | None
         F.count_if(n > rules.max_tokens).alias("too_long"),
     )
     unknown = unknown_labels(df, allowed).agg(F.count(F.lit(1)).alias("n_unknown"))
-    dups = duplicate_counts(df)
+    dups = duplicate_counts(df, pairs)
     balance = class_balance(df).select("majority_class_proportion")
     joined = one_row_join(basics, unknown, dups, balance)
     codes = F.array_compact(F.array(
