@@ -246,24 +246,42 @@ class Trained:
     svm: DataFrame             # label, feature_id (-1 intercept), weight
 
 
+def training_inputs(train: DataFrame, lexicon: DataFrame, params: "TrainParams",
+                    key: str = "row_id") -> dict:
+    """The parts of training that do not depend on C, vocabulary size or sentiment weight.
+
+    Materialized documents, their per-document term counts and their
+    unweighted compound sentiment.  Runs that differ only in those
+    parameters (a sweep) can share them.
+    """
+    docs = materialize(feats.colocate(train.select(key, "text", "label"), [key]))
+    counts = materialize(feats.doc_terms(docs, [key], "text", params.analyzer,
+                                         params.ngram_min, params.ngram_max, colocated=True))
+    compound = materialize(feats.sentiment_score(docs, lexicon, [key], "text", 1.0,
+                                                 colocated=True))
+    return {"docs": docs, "counts": counts, "compound": compound, "n_docs": docs.count(),
+            "key": key, "shape": (params.analyzer, params.ngram_min, params.ngram_max)}
+
+
 def fit_model(train: DataFrame, lexicon: DataFrame, params: TrainParams = TrainParams(),
-              key: str = "row_id") -> Trained:
+              key: str = "row_id", inputs: dict | None = None) -> Trained:
     """Fit vocabulary, IDF, the sentiment scaler and the SVMs on ``train``.
 
     ``train`` has ``key, text, label``: every row is a training document.
+    ``inputs`` from :func:`training_inputs` (same analyzer and n-gram
+    range) skips the shared work.
     """
     spark = train.sparkSession
-    docs = materialize(feats.colocate(train.select(key, "text", "label"), [key]))
-    n_docs = docs.count()
-    counts = materialize(feats.doc_terms(docs, [key], "text", params.analyzer,
-                                         params.ngram_min, params.ngram_max, colocated=True))
+    shape = (params.analyzer, params.ngram_min, params.ngram_max)
+    if inputs is None or inputs["shape"] != shape or inputs["key"] != key:
+        inputs = training_inputs(train, lexicon, params, key)
+    docs, counts, n_docs = inputs["docs"], inputs["counts"], inputs["n_docs"]
     vocab = materialize(feats.fit_idf(
         feats.fit_vocabulary(counts, params.min_df, params.max_features), n_docs))
     vocab_size = vocab.count()
     tf = feats.tfidf_from_counts(counts, vocab, [key])
 
-    sent = feats.sentiment_score(docs, lexicon, [key], "text", params.sentiment_weight,
-                                 colocated=True)
+    sent = inputs["compound"].withColumn("compound", F.col("compound") * F.lit(params.sentiment_weight))
     stats = sent.agg(F.avg("compound").alias("m"), F.stddev_pop("compound").alias("s")).first()
     mean, std = float(stats["m"] or 0.0), float(stats["s"] or 0.0)
     z = feats.standardize(sent, "compound", mean, std)

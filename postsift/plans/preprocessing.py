@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from postsift.operators import prepare as prep
 from postsift.session import materialize
 from postsift.sources.fingerprint import fingerprint_files
-from postsift.sources.reports import write_report
+from postsift.sources.reports import write_reports
 from postsift.sources.splits import inspection_sample, write_sample, write_splits
 
 ROWS_SCHEMA = "row_id bigint, text string, label string, label_id int, split string"
@@ -33,17 +33,15 @@ def preprocess_job(corpus: DataFrame, out_dir: str, cleaner: str = "clean_text",
                    split_format: str = "csv") -> Preprocessed:
     """Run preprocessing on ``corpus`` (``row_id, text, label``) and write every output.
 
-    Written under ``out_dir``: ``data_version`` (SHA-256 of the input files,
-    when ``input_path`` is given), ``assigned`` (all surviving rows with
-    their split, Parquet partitioned by split; the later outputs are read
-    from it, which cuts the lineage), ``splits/split=<name>`` as
-    ``(text, label_id)``, ``label_mapping`` (both directions, JSON),
-    ``sample`` (JSON Lines), ``funnel``, ``split_counts``,
+    Written under ``out_dir``: ``assigned`` (all surviving rows with their
+    split, Parquet partitioned by split; the later outputs are read from it,
+    which cuts the lineage), ``splits/split=<name>`` as ``(text, label_id)``,
+    ``label_mapping`` (both directions, JSON), ``sample`` (JSON Lines), and
+    in one job under ``reports``: ``data_version`` (SHA-256 of the input
+    files, when ``input_path`` is given), ``funnel``, ``split_counts``,
     ``presplit_label_counts`` and ``rare_classes``.
     """
     spark = corpus.sparkSession
-    if input_path:
-        write_report(fingerprint_files(spark, input_path), f"{out_dir}/data_version")
     prepared = prep.preprocess(corpus.select("row_id", "text", "label"), cleaner=cleaner,
                                test_size=test_size, val_size=val_size, seed=seed)
     labels = materialize(prepared.labels)
@@ -53,11 +51,12 @@ def preprocess_job(corpus: DataFrame, out_dir: str, cleaner: str = "clean_text",
     write_splits(rows, labels, out_dir, fmt=split_format)
     if write_inspection:
         write_sample(inspection_sample(rows, labels, 50, seed), f"{out_dir}/sample")
-    write_report(prepared.funnel, f"{out_dir}/funnel")
     counts = prep.split_counts(rows)
-    write_report(counts, f"{out_dir}/split_counts")
-    write_report(prepared.presplit, f"{out_dir}/presplit_label_counts")
-    write_report(prepared.rare, f"{out_dir}/rare_classes")
+    reports = {"funnel": prepared.funnel, "split_counts": counts,
+               "presplit_label_counts": prepared.presplit, "rare_classes": prepared.rare}
+    if input_path:
+        reports["data_version"] = fingerprint_files(spark, input_path)
+    write_reports(reports, f"{out_dir}/reports")
     return Preprocessed(out_dir=out_dir, rows=rows, labels=labels, funnel=prepared.funnel,
                         split_counts=counts, rare=prepared.rare, presplit=prepared.presplit)
 
