@@ -230,6 +230,12 @@ class Prepared:
     funnel: DataFrame
     presplit: DataFrame
     rare: DataFrame
+    persisted: tuple = ()
+
+    def release(self) -> None:
+        """Drop the cached intermediate tables once the results are written."""
+        for df in self.persisted:
+            df.unpersist()
 
 
 def preprocess(df: DataFrame, cleaner: str = "clean_text", test_size: float = 0.2,
@@ -281,7 +287,8 @@ def preprocess(df: DataFrame, cleaner: str = "clean_text", test_size: float = 0.
         F.col("n_classes").cast("long"),
         F.col("dropped_rare").cast("long"),
         (F.col("_deduped") - F.col("dropped_rare")).cast("long").alias("rows_after_clean"))
-    return Prepared(rows=rows, labels=labels, funnel=funnel, presplit=presplit, rare=rare)
+    return Prepared(rows=rows, labels=labels, funnel=funnel, presplit=presplit, rare=rare,
+                    persisted=(cleaned, deduped))
 
 
 def split_counts(rows: DataFrame) -> DataFrame:

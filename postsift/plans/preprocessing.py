@@ -57,12 +57,15 @@ def preprocess_job(corpus: DataFrame, out_dir: str, cleaner: str = "clean_text",
     if input_path:
         reports["data_version"] = fingerprint_files(spark, input_path)
     write_reports(reports, f"{out_dir}/reports")
+    prepared.release()
     return Preprocessed(out_dir=out_dir, rows=rows, labels=labels, funnel=prepared.funnel,
                         split_counts=counts, rare=prepared.rare, presplit=prepared.presplit)
 
 
 def prepared_rows(corpus: DataFrame, cleaner: str = "clean_text", **kwargs) -> DataFrame:
     """The split rows of ``corpus`` without writing the job's files, materialized once."""
-    return materialize(prep.preprocess(corpus.select("row_id", "text", "label"),
-                                       cleaner=cleaner, **kwargs).rows)
+    prepared = prep.preprocess(corpus.select("row_id", "text", "label"), cleaner=cleaner, **kwargs)
+    rows = materialize(prepared.rows)
+    prepared.release()
+    return rows
 
