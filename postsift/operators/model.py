@@ -172,9 +172,8 @@ class TrainParams:
 
 def _to_vector(size: int):
     @F.udf(VectorUDT())
-    def to_vector(entries):
-        entries = sorted(entries or [], key=lambda e: e[0])
-        return SparseVector(size, [e[0] for e in entries], [float(e[1]) for e in entries])
+    def to_vector(indices, values):
+        return SparseVector(size, indices or [], values or [])
     return to_vector
 
 
@@ -186,9 +185,12 @@ def feature_vectors(features_long: DataFrame, docs: DataFrame, key: str, size: i
     value arrays.  The entries of one document are bounded by its length.
     """
     grouped = (features_long.groupBy(key)
-               .agg(F.collect_list(F.struct("feature_id", "value")).alias("_e")))
+               .agg(F.array_sort(F.collect_list(F.struct("feature_id", "value"))).alias("_e")))
+    # Sorted in the JVM; Python only wraps the two arrays into a vector.
+    indices = F.transform("_e", lambda e: e["feature_id"])
+    values = F.transform("_e", lambda e: e["value"].cast("double"))
     return (docs.join(grouped, key, "left")
-            .withColumn("features", _to_vector(size)(F.col("_e"))).drop("_e"))
+            .withColumn("features", _to_vector(size)(indices, values)).drop("_e"))
 
 
 def _fit_binary(data: DataFrame, positive, weight_pos: float, weight_neg: float,
