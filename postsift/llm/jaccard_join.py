@@ -3,9 +3,10 @@
 Texts that share nothing lie at distance one from each other, so a pivot can
 only tell apart documents in its neighbourhood.  The join therefore starts
 from regions that cannot separate a linked pair (``region_keys``).  Each region
-takes a pivot; a member within the radius of it belongs to the pivot's
-component.  The others are joined again around pivots of their own, against
-the members that the triangle inequality leaves within reach.
+takes a pivot, and a member within the radius of it belongs to the pivot's
+component.  The others go on to smaller regions, by their differences to the
+pivot, together with the members that the triangle inequality leaves within
+reach; what meets there is compared itself.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.llm.batches import ROW, map_texts
@@ -93,13 +94,67 @@ def _shingles(size: int) -> Callable:
     return lambda: lambda texts: [_lists(shingle_sets(texts, size))]
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the sizes of intersection and union to pairs (a, b) of sets."""
+def _cells(members: DataFrame) -> DataFrame:
+    """(name, pivot): the pivot regions every set belongs to.
+
+    A set's own pivot is the one among all sets that share a region with it
+    which meets the most others; in a group of edited copies that is the text
+    they come from.  A set also enters the cells of the sets it shares a
+    region with, so both sides of a cell's border meet.
+    """
+    weight = members.groupBy("name").agg(F.sum("n").alias("weight"))
+    weighed = members.select("region", "name").join(weight, "name")
+    best = weighed.groupBy("region").agg(F.max(F.struct("weight", "name")).alias("best"))
+    joined = weighed.select("region", "name").join(best, "region")
+    own = joined.groupBy("name").agg(F.max("best")["name"].alias("pivot"))
+    here = joined.select("region", "name").join(own, "name")
+    pivots = here.select("region", "pivot").distinct()
+    return here.select("region", "name").join(pivots, "region").select("name", "pivot").distinct()
+
+
+def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Sizes of both sets and the shingles of only one of them, those of ``a`` first."""
     left = sets.select(F.col("name").alias("a"), F.col("shingles").alias("_a"))
     right = sets.select(F.col("name").alias("b"), F.col("shingles").alias("_b"))
-    common = F.size(F.array_intersect("_a", "_b"))
-    return pairs.join(left, "a").join(right, "b").withColumn("common", common).withColumn(
-        "either", F.size("_a") + F.size("_b") - F.col("common")).drop("_a", "_b")
+    return pairs.join(left, "a").join(right, "b").select(
+        "a", "b", F.size("_a").alias("n_a"), F.size("_b").alias("n_b"),
+        F.concat(F.array_except("_a", "_b"), F.array_except("_b", "_a")).alias("apart"))
+
+
+def _linked(percent: int) -> Column:
+    twice_common = F.col("n_a") + F.col("n_b") - F.size("apart")
+    return F.lit(100) * twice_common >= F.lit(percent) * (twice_common + F.lit(2) * F.size("apart"))
+
+
+def _around_pivots(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare every set with its pivots: (a, b, linked, keys).
+
+    ``keys`` leads on to the open pairs.  Take a set u that is not linked to
+    pivot c.  If another set x differs from c in other shingles than u does,
+    x is no closer to u than c is.  So u can only link to sets that share
+    some of its differences to c, and by the triangle inequality they must
+    share so many that one lies among the first few of both.  Shingles that c
+    lacks come first, as few sets share them.
+    """
+    linked, apart = _linked(percent), F.size("apart")
+    # Linked sets differ in at most this many shingles.
+    most = F.floor(F.col("n_a") * (100 - percent) / percent)
+    shared = F.when(linked, F.ceil((apart + F.col("n_b") * (100 - percent) / 100 - most) / 2 - 1e-6)).otherwise(
+        apart - most)
+    first = (apart - F.greatest(F.lit(1), shared) + 1).cast("int")
+    pairs = cells.where("name <> pivot").select(F.col("name").alias("a"), F.col("pivot").alias("b"))
+    return materialize(_compare(pairs, sets).select(
+        "a", "b", linked.alias("linked"), F.slice("apart", F.lit(1), F.greatest(F.lit(0), first)).alias("keys")))
+
+
+def _open_pairs(around: DataFrame) -> DataFrame:
+    """Pairs of one cell that share a difference to its pivot and are not both linked to it."""
+    lost = around.where("not linked").select("b").distinct()
+    keyed = around.join(lost, "b", "left_semi").select("a", "linked", "b", F.explode("keys").alias("key"))
+    keyed = keyed.select("a", "linked", F.xxhash64("b", "key").alias("region"))
+    far = keyed.where("not linked").select("region", F.col("a").alias("b"))
+    return keyed.join(far, "region").where("a < b or (linked and a > b)").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def similarity_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 3,
@@ -119,36 +174,18 @@ def similarity_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     filled = described.where("n_shingles > 0")
     # Equal sets are one point of the space from here on.
     firsts = filled.groupBy("name").agg(F.min("doc_id").alias("first_id"))
-    inside = filled.select("name", F.explode("regions").alias("region"))
-    shared = inside.groupBy("region").agg(F.min("name").alias("pivot"), F.max("name").alias("last")).where(
-        "pivot <> last").drop("last")
+    # Dealt out by region once, for finding the shared regions and for their members.
+    inside = filled.select("name", F.explode("regions").alias("region")).repartition("region")
+    shared = inside.groupBy("region").agg(F.min("name").alias("low"), F.max("name").alias("high"),
+                                          F.count("*").alias("n")).where("low <> high").select("region", "n")
     members = materialize(inside.join(shared, "region").distinct())
     points = members.select("name").distinct().join(firsts, "name")
     texts = keyed.join(points.select(F.col("first_id").alias("doc_id"), "name"), "doc_id").dropDuplicates(["name"])
     sets = materialize(map_texts(texts, "text", "shingles array<bigint>", _shingles(size), ["name"]).select(
         f"{ROW}.name", "shingles"))
-
-    def near(pairs: DataFrame) -> DataFrame:
-        return materialize(_similar(pairs, sets).withColumn(
-            "linked", F.lit(100) * F.col("common") >= F.lit(percent) * F.col("either")))
-
-    around = near(members.where("name <> pivot").select(F.col("name").alias("a"), F.col("pivot").alias("b")).distinct())
-    links = around.where("linked").select("a", "b")
-    roots = connected_components(links)
-    # Members out of the pivot's reach meet the rest of their region that the
-    # triangle inequality allows and that is not in their component already.
-    distance = (F.lit(1.0) - F.col("common") / F.col("either")).alias("distance")
-    placed = members.join(around.select(F.col("a").alias("name"), F.col("b").alias("pivot"), "linked", distance),
-                          ["name", "pivot"]).join(roots.withColumnRenamed("node", "name"), "name", "left")
-    placed = placed.select("region", "name", "linked", "distance", F.coalesce("root", "name").alias("root"))
-    far = placed.where("not linked")
-    other = placed.select("region", *[F.col(c).alias(f"o_{c}") for c in ("name", "linked", "distance", "root")])
-    radius = 1 - percent / 100 + 1e-9
-    rest = far.join(other, "region").where(
-        (F.col("root") != F.col("o_root")) & (F.abs(F.col("distance") - F.col("o_distance")) <= radius)
-        & (F.col("o_linked") | (F.col("name") < F.col("o_name"))))
-    more = near(rest.select(F.col("name").alias("a"), F.col("o_name").alias("b")).distinct())
-    roots = connected_components(links.union(more.where("linked").select("a", "b")))
+    around = _around_pivots(_cells(members), sets, percent)
+    between = _compare(_open_pairs(around), sets).where(_linked(percent)).select("a", "b")
+    roots = connected_components(around.where("linked").select("a", "b").union(between))
     named = firsts.join(roots.withColumnRenamed("node", "name"), "name", "left").select(
         "name", "first_id", F.coalesce("root", "name").alias("root"))
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
