@@ -127,30 +127,37 @@ def _linked(percent: int) -> Column:
 
 
 def _around_pivots(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compare every set with its pivots: (a, b, linked, keys).
-
-    ``keys`` leads on to the open pairs.  Take a set u that is not linked to
-    pivot c.  If another set x differs from c in other shingles than u does,
-    x is no closer to u than c is.  So u can only link to sets that share
-    some of its differences to c, and by the triangle inequality they must
-    share so many that one lies among the first few of both.  Shingles that c
-    lacks come first, as few sets share them.
-    """
+    """Compare every set with its pivots: (a, b, linked, apart, first)."""
     linked, apart = _linked(percent), F.size("apart")
     # Linked sets differ in at most this many shingles.
     most = F.floor(F.col("n_a") * (100 - percent) / percent)
     shared = F.when(linked, F.ceil((apart + F.col("n_b") * (100 - percent) / 100 - most) / 2 - 1e-6)).otherwise(
         apart - most)
-    first = (apart - F.greatest(F.lit(1), shared) + 1).cast("int")
     pairs = cells.where("name <> pivot").select(F.col("name").alias("a"), F.col("pivot").alias("b"))
     return materialize(_compare(pairs, sets).select(
-        "a", "b", linked.alias("linked"), F.slice("apart", F.lit(1), F.greatest(F.lit(0), first)).alias("keys")))
+        "a", "b", linked.alias("linked"), "apart",
+        F.greatest(F.lit(0), apart - F.greatest(F.lit(1), shared) + 1).cast("int").alias("first")))
 
 
 def _open_pairs(around: DataFrame) -> DataFrame:
-    """Pairs of one cell that share a difference to its pivot and are not both linked to it."""
+    """Pairs that a cell leaves open: (a, b).
+
+    Take a set u that is not linked to its pivot c.  If another set x differs
+    from c in other shingles than u does, x is no closer to u than c is.  So u
+    can only link to sets that share some of its differences to c.  By the
+    triangle inequality they must share so many that one lies among the
+    ``first`` rarest of both.
+    """
     lost = around.where("not linked").select("b").distinct()
-    keyed = around.join(lost, "b", "left_semi").select("a", "linked", "b", F.explode("keys").alias("key"))
+    apart = around.join(lost, "b", "left_semi").select("a", "b", "linked", "first", F.explode("apart").alias("key"))
+    common = apart.groupBy("b", "key").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = apart.join(common, ["b", "key"]).groupBy("a", "b").agg(
+        F.array_sort(F.collect_list(F.struct("n", "key"))).alias("keys"), F.count("*").alias("n_common"))
+    # Differences that no other member has come first and need no partner.
+    alone = F.size("apart") - F.col("n_common")
+    keyed = around.join(ranked, ["a", "b"]).select(
+        "a", "b", "linked",
+        F.explode(F.slice("keys", F.lit(1), F.greatest(F.lit(0), F.col("first") - alone).cast("int"))["key"]).alias("key"))
     keyed = keyed.select("a", "linked", F.xxhash64("b", "key").alias("region"))
     far = keyed.where("not linked").select("region", F.col("a").alias("b"))
     return keyed.join(far, "region").where("a < b or (linked and a > b)").select(
