@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postsift.llm.batches import slices
+from postsift.llm.piece_table import PieceTable
 from postsift.llm.wordhash import classify, hash_spans, text_buffer
 from postsift.session import job_dir
 
 END_OF_TEXT = 2
 BLOCK_IDS = 1 << 16
 SEGMENT_IDS = 1 << 20
-KNOWN_PIECES = 2_000_000
 
 # 1 blank, 2 ASCII letter, 3 other visible ASCII, 0 the rest.
 _CLASSES = bytes(1 if c == 32 else 2 if c < 128 and chr(c).isalpha() else 3 if 33 <= c < 127 else 0
@@ -39,38 +39,19 @@ class PieceEncoder:
 
     The split pattern of these tokenizers always breaks before a blank that
     stands between visible text and a letter, so the ids of the pieces between
-    such places, one after another, are the ids of the text.  Ids of known
-    pieces are kept up to ``limit`` pieces, then forgotten.
+    such places, one after another, are the ids of the text.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = KNOWN_PIECES):
+    def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_file), limit
+        self.tokenizer, self.known = Tokenizer.from_file(tokenizer_file), PieceTable()
         self.tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self.hash = np.zeros(0, np.uint64)
-        self.begin, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        """Encode pieces whose sorted hashes are not known yet."""
-        if len(self.hash) + len(pieces) > self.limit:
-            self._forget()
-        size, ids = [], [self.ids]
-        for k in range(0, len(pieces), 4096):
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces[k:k + 4096], add_special_tokens=False)]
-            size += map(len, encoded)
-            ids.append(np.array([i for e in encoded for i in e], np.uint32))
-        size = np.array(size, np.int64)
-        begin = len(self.ids) + np.cumsum(size) - size
-        at = np.searchsorted(self.hash, hashes)
-        self.hash = np.insert(self.hash, at, hashes)
-        self.begin, self.size = np.insert(self.begin, at, begin), np.insert(self.size, at, size)
-        self.ids = np.concatenate(ids)
+
+    def _encode(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for k in range(0, len(pieces), 4096)
+                for e in self.tokenizer.encode_batch_fast(pieces[k:k + 4096], add_special_tokens=False)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the number of ids of each text."""
@@ -82,20 +63,9 @@ class PieceEncoder:
         cut[1:-1] = (kind[1:-1] == 1) & (kind[2:] == 2) & (kind[:-2] >= 2)
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         start = np.flatnonzero(cut)
-        end = np.append(start[1:], len(data))
-        hashes = hash_spans(data, start, end)
-        distinct, first = np.unique(hashes, return_index=True)
-        at = np.minimum(np.searchsorted(self.hash, distinct), max(0, len(self.hash) - 1))
-        new = self.hash[at] != distinct if len(self.hash) else np.ones(len(distinct), bool)
-        if len(self.hash) + int(new.sum()) > self.limit:
-            new[:] = True  # the known ones are about to be forgotten
-        raw, first = data.tobytes(), first[new]
-        if len(first):
-            self._learn(distinct[new], [raw[a:b].decode() for a, b in zip(start[first].tolist(), end[first].tolist())])
-        at = np.searchsorted(self.hash, hashes)
-        size = self.size[at]
-        before = np.cumsum(size) - size
-        ids = self.ids[np.arange(int(size.sum())) + np.repeat(self.begin[at] - before, size)]
+        end, raw = np.append(start[1:], len(data)), data.tobytes()
+        ids, size = self.known.lookup(hash_spans(data, start, end), lambda first: self._encode(
+            [raw[a:b].decode() for a, b in zip(start[first].tolist(), end[first].tolist())]))
         row = np.searchsorted(offsets, start, "right") - 1
         return ids, np.bincount(row, size, len(texts)).astype(np.int64)
 
