@@ -17,13 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.llm.batches import ROW, map_texts, unwrap
+from postsift.llm.spans import replace_spans
 from postsift.session import materialize
 
 KINDS = ("assign", "access", "hex", "novel")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# Whole strings of 16 or more characters that hold both a letter and a digit.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
 SENSITIVE = re.compile(r"passw|secret|token|key|credential|auth|private|bearer|login|pwd", re.A | re.I)
 CONTEXT = 64
 NOVEL_SHARE = 0.7
@@ -48,15 +50,10 @@ def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int,
     """Strings after a sensitive word that no pattern covers, with what stands before them."""
     found, last = [], -1
     for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, word.end(), word.end() + 4 * CONTEXT):
-            if m.start() - word.end() > CONTEXT:
-                break
-            # A match that begins or ends inside a longer string is not one of its own.
-            whole = CANDIDATE.match(text, m.start())
-            if m.start() > last and not CANDIDATE.match(text, m.start() - 1 if m.start() else 0, m.end()) or not m.start():
-                if not any(a < whole.end() and m.start() < b for a, _, b in spans):
-                    found.append((m.start(), whole.end(), whole.group(), text[max(0, m.start() - CONTEXT):m.start()]))
-                last = m.start()
+        for near in CANDIDATE.finditer(text, max(last, word.end()), word.end() + CONTEXT + 16):
+            start, last = near.start(), CANDIDATE.match(text, near.start()).end()
+            if not any(a < last and start < b for a, _, b in spans):
+                found.append((start, last, text[start:last], text[max(0, start - CONTEXT):start]))
     return found
 
 
@@ -129,15 +126,7 @@ def _listed(spans: Column) -> Column:
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[SECRET]") -> DataFrame:
     """The documents with every secret replaced; all rows and columns stay."""
     found = find_secrets(docs, text)
-    whole = F.col(f"{ROW}.`{text}`")
-    # Overlapping spans are cut where the previous one ended.
-    parts = F.aggregate(
-        "spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda a, s: F.struct(F.greatest(a["at"], s["end"]).alias("at"), F.when(s["end"] <= a["at"], a["out"]).otherwise(
-            F.concat(a["out"], F.substring(whole, a["at"] + 1, F.greatest(F.lit(0), s["start"] - a["at"])),
-                     F.lit(mask))).alias("out")),
-        lambda a: F.concat(a["out"], F.substring(whole, a["at"] + 1, F.length(whole))))
-    clean = F.when(F.size("spans") > 0, parts).otherwise(whole)
+    clean = replace_spans(F.col(f"{ROW}.`{text}`"), F.col("spans"), lambda s: F.lit(mask))
     return unwrap(found.withColumn(ROW, F.col(ROW).withField(f"`{text}`", clean)))
 
 
