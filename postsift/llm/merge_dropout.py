@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -120,6 +121,12 @@ class MergeCodec:
         return b"".join(map(self.raw.__getitem__, ids))[1:].decode()
 
 
+@lru_cache(maxsize=1)
+def shared_codec(model_file: str, dropout: float, seed: int) -> MergeCodec:
+    """One codec for all tasks of a Python worker, so that later tasks know the pieces of earlier ones."""
+    return MergeCodec(model_file, dropout, seed)
+
+
 def encode_documents(docs: DataFrame, model_file: str, text: str = "text", dropout: float = DROPOUT, seed: int = 0,
                      keep: list[str] | None = None) -> DataFrame:
     """Add ``ids`` and ``lossless`` to the struct column ``doc``.
@@ -128,7 +135,7 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text", dropo
     empty texts have no ids.  Equal texts get equal ids.
     """
     def start():
-        codec = MergeCodec(model_file, dropout, seed)
+        codec = shared_codec(model_file, dropout, seed)
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             ids, size = codec.encode(texts)

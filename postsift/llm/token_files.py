@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,12 @@ class PieceEncoder:
         return ids, np.bincount(row, size, len(texts)).astype(np.int64)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_file: str) -> PieceEncoder:
+    """One encoder for all tasks of a Python worker, so that later tasks know the pieces of earlier ones."""
+    return PieceEncoder(tokenizer_file)
+
+
 def pack(ids: np.ndarray, planes: str = "byte") -> list[bytes]:
     """Compressed planes of a block, from the lowest byte or bit up; empty planes are left out at the top."""
     columns = np.ascontiguousarray(ids, "<u4").view(np.uint8).reshape(-1, 4)
@@ -108,7 +115,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, doc_id: str =
     id_type = ordered.schema["doc_id"].dataType.simpleString()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, number = PieceEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, shard, number = shared_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         held_ids: list[np.ndarray] = []
         held_docs: list[pa.Array] = []
         held_sizes: list[np.ndarray] = []
