@@ -170,21 +170,6 @@ def terms_from_units(units, analyzer: str, lo: int = 1, hi: int = 2) -> Column:
     raise ValueError(f"unknown analyzer {analyzer!r}")
 
 
-def word_terms(c, lo: int = 1, hi: int = 2) -> Column:
-    """Word n-grams of a text (for small tables; prefer units then terms on large ones)."""
-    return terms_from_units(word_tokens(c), "word", lo, hi)
-
-
-def char_terms(c, lo: int = 1, hi: int = 2) -> Column:
-    """Character n-grams of a text."""
-    return terms_from_units(char_units(c), "char", lo, hi)
-
-
-def char_wb_terms(c, lo: int = 1, hi: int = 2) -> Column:
-    """Character n-grams inside padded words of a text."""
-    return terms_from_units(padded_words(c), "char_wb", lo, hi)
-
-
 def md5_rank_key(c, seed: int = 42) -> Column:
     """Lower-case hex md5 of ``'<seed>:' + text``, the seeded shuffle key."""
     return F.md5(F.concat(F.lit(f"{seed}:"), F.coalesce(_col(c), F.lit(""))))

@@ -194,24 +194,19 @@ def sentiment_score(df: DataFrame, lexicon: DataFrame, key_cols, text_col: str =
         lexicon.select("token", "valence"), MAX_BROADCAST_ROWS)
     matched = exploded.join(lex, F.col("c.word") == lex["token"])
 
+    # A word of valence 0 has no direction, so nothing moves it.
     v = F.col("valence")
-    v = F.when(F.col("_cap_diff") & F.col("c.caps"),
-               F.when(v > 0, v + CAPS_STEP).otherwise(v - CAPS_STEP)).otherwise(v)
-    boost = F.lit(0.0)
+    v = v + F.when(F.col("_cap_diff") & F.col("c.caps"), F.lit(CAPS_STEP)).otherwise(F.lit(0.0)) * F.signum(v)
+    # The preceding words act one after another, the nearest first.
     for prev, scale in zip(("p1", "p2", "p3"), BOOSTER_DISTANCE_SCALE):
         word = F.col(f"c.{prev}")
         step = (F.when(word.isin(*BOOSTER_UP), F.lit(BOOSTER_STEP))
                 .when(word.isin(*BOOSTER_DOWN), F.lit(-BOOSTER_STEP)).otherwise(F.lit(0.0)))
-        boost = boost + step * scale
-    v_boosted = v + boost * _sign(v)
-    negation = F.lit(1.0)
-    for prev in ("p1", "p2", "p3"):
-        negation = negation * F.when(F.col(f"c.{prev}").isin(*NEGATORS), F.lit(NEGATION_SCALE)) \
-            .otherwise(F.lit(1.0))
+        v = F.when(word.isin(*NEGATORS), v * NEGATION_SCALE).otherwise(v + step * scale * F.signum(v))
     but = (F.when((F.col("_but") > 0) & (F.col("c.pos") < F.col("_but")), F.lit(BUT_BEFORE))
            .when((F.col("_but") > 0) & (F.col("c.pos") > F.col("_but")), F.lit(BUT_AFTER))
            .otherwise(F.lit(1.0)))
-    sums = matched.groupBy(*keys).agg(F.sum(v_boosted * negation * but).alias("_s"))
+    sums = matched.groupBy(*keys).agg(F.sum(v * but).alias("_s"))
 
     s = F.col("_s")
     quest = (F.when(F.col("_quest") > 3, F.lit(QUESTION_MANY))

@@ -107,10 +107,12 @@ def _largest_remainder(sized: DataFrame, count_col: str) -> DataFrame:
     integers over the same denominator N; ties go to the smaller label.
     """
     all_rows = Window.partitionBy(F.lit(1))
+    # The product of two row counts can exceed 64 bits.
+    product = f"(CAST({count_col} AS DECIMAL(19,0)) * CAST(_K AS DECIMAL(19,0)))"
     sized = (sized.withColumn("_N", F.sum(count_col).over(all_rows))
-             .withColumn("_base", F.when(F.col("_N") > 0, F.expr(f"({count_col} * _K) div _N"))
+             .withColumn("_base", F.when(F.col("_N") > 0, F.expr(f"{product} div _N"))
                          .otherwise(F.lit(0)))
-             .withColumn("_rem", F.when(F.col("_N") > 0, F.expr(f"({count_col} * _K) % _N"))
+             .withColumn("_rem", F.when(F.col("_N") > 0, F.expr(f"{product} % _N"))
                          .otherwise(F.lit(0))))
     by_rem = Window.partitionBy(F.lit(1)).orderBy(F.desc("_rem"), "label")
     sized = (sized.withColumn("_left", F.col("_K") - F.sum("_base").over(all_rows))

@@ -39,18 +39,6 @@ class Rules:
     sample_rows: int = 2000
 
 
-def parse_allowed_labels(raw: str | None) -> tuple:
-    """Allowed labels from a JSON list or a comma-separated list; defaults when empty."""
-    import json
-    raw = (raw or "").strip()
-    if not raw:
-        return DEFAULT_ALLOWED_LABELS
-    try:
-        return tuple(json.loads(raw))
-    except ValueError:
-        return tuple(x.strip() for x in raw.split(",") if x.strip())
-
-
 def _ntok(df: DataFrame):
     """The token count column: precomputed ``n_tokens`` when present."""
     return F.col("n_tokens") if "n_tokens" in df.columns else token_count("text")

@@ -503,9 +503,10 @@ def score_stream(spark, data_dir):
     """Requests scored as a stream, restartable from its checkpoint."""
     out = job_dir(spark, "score_stream")
     schema = requests(spark, data_dir).schema
-    # A file stream watches a folder; the glob picks this table's files.
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-              .option("pathGlobFilter", "score_requests*.parquet").parquet(data_dir))
+    # A file stream needs a folder or a pattern; the pattern matches the table
+    # whether it is stored as one file or as a folder of part files.
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1000)
+              .parquet(f"{data_dir}/score_requests.parque[t]"))
     query = start_scoring_stream(stream, given_model(spark, data_dir), f"{out}/scored",
                                  f"{out}/checkpoint")
     query.awaitTermination()

@@ -27,8 +27,6 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     # Checkpoint files are removed by Spark once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Only takes effect when the session starts the JVM (local mode).
-    "spark.driver.memory": "16g",
 }
 
 
