@@ -48,7 +48,7 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     # The payload comes from the first page alone, so equal payloads are never moved or compared.
     # Rows that repeat an id already lie together after the join.
     rows.join(first, rows["page_id"] == first["first_id"]).where(F.sha2("payload", 256) == F.col("sha256")).dropDuplicates(
-        ["page_id", "sha256"]).select("sha256", "payload").write.parquet(f"{path}/payloads")
+        ["first_id", "sha256"]).select("sha256", "payload").write.parquet(f"{path}/payloads")
     revisit = (F.col("n_bytes") >= least_bytes) & (F.col("page_id") > F.col("first_id"))
     date = F.lit(captured_at) if captured_at else F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
