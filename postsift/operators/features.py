@@ -6,7 +6,7 @@ every step is a join or an aggregate:
 * terms are exploded from an array column and counted per document with a
   map-side partial aggregate;
 * the vocabulary, lexicon and coefficient tables are model-sized and are
-  broadcast only after their row count is checked against a bound; a larger
+  broadcast only after their size is checked against a bound; a larger
   table falls back to a shuffle join;
 * per-document sums (the TF-IDF norm) are windows over one document's
   terms, bounded by that document's length.
@@ -25,9 +25,6 @@ from pyspark.sql import functions as F
 from postsift.functions.text import analyzer_units, terms_from_units, whitespace_tokens
 from postsift.session import bounded_broadcast
 
-# Largest model table (vocabulary, lexicon, coefficients) that is broadcast.
-MAX_BROADCAST_ROWS = 2_000_000
-
 # Sentiment rule constants (the VADER model of Hutto and Gilbert, 2014).
 BOOSTER_UP = ("very", "really", "extremely", "so", "totally")     # add +0.293
 BOOSTER_DOWN = ("slightly", "barely", "kinda")                     # add -0.293
@@ -108,7 +105,7 @@ def tfidf_from_counts(counts: DataFrame, vocab: DataFrame, key_cols) -> DataFram
     Unknown terms are ignored; documents without known terms get no rows.
     """
     keys = list(key_cols)
-    lookup = bounded_broadcast(vocab.select("term", "term_id", "idf"), MAX_BROADCAST_ROWS)
+    lookup = bounded_broadcast(vocab.select("term", "term_id", "idf"))
     raw = (counts.join(lookup, "term")
            .select(*keys, "term_id", ((1 + F.log(F.col("tf"))) * F.col("idf")).alias("raw")))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(*keys)))
@@ -128,8 +125,7 @@ def tfidf(df: DataFrame, vocab: DataFrame, key_cols, text_col: str = "text",
     keys = list(key_cols)
     if not colocated:
         df = colocate(df.select(*keys, text_col), keys)
-    lookup = vocab if lookup_ready else bounded_broadcast(
-        vocab.select("term", "term_id", "idf"), MAX_BROADCAST_ROWS)
+    lookup = vocab if lookup_ready else bounded_broadcast(vocab.select("term", "term_id", "idf"))
     terms = explode_terms(df, keys, text_col, analyzer, lo, hi)
     known = terms.join(lookup, "term")
     counts = known.groupBy(*keys, "term_id", "idf").agg(F.count(F.lit(1)).alias("tf"))
@@ -190,8 +186,7 @@ def sentiment_score(df: DataFrame, lexicon: DataFrame, key_cols, text_col: str =
         F.get(F.col("_lw"), i - 1).alias("p1"), F.get(F.col("_lw"), i - 2).alias("p2"),
         F.get(F.col("_lw"), i - 3).alias("p3")))
     exploded = per_doc.select(*keys, "_cap_diff", "_but", F.explode(context).alias("c"))
-    lex = lexicon if lookup_ready else bounded_broadcast(
-        lexicon.select("token", "valence"), MAX_BROADCAST_ROWS)
+    lex = lexicon if lookup_ready else bounded_broadcast(lexicon.select("token", "valence"))
     matched = exploded.join(lex, F.col("c.word") == lex["token"])
 
     # A word of valence 0 has no direction, so nothing moves it.

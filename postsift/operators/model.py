@@ -22,6 +22,7 @@ binary fits run concurrently from driver threads.
 from __future__ import annotations
 
 import datetime as _dt
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -34,7 +35,7 @@ from postsift.functions.text import clean_text
 from postsift.operators import features as feats
 from postsift.session import bounded_broadcast, materialize
 
-DOCS_PER_PARTITION = 50_000
+MIN_DOCS_PER_PARTITION = 5_000
 
 SETTINGS_SCHEMA = ("analyzer string, ngram_min int, ngram_max int, min_df int, max_features int, "
                    "sentiment_weight double, sentiment_mean double, sentiment_std double, "
@@ -91,13 +92,12 @@ def prepare_model(model: LinearModel) -> ScoringModel:
     if isinstance(model, ScoringModel):
         return model
     labels = model.labels()
-    bound = feats.MAX_BROADCAST_ROWS
     return ScoringModel(
         params=model.params(), labels=labels,
         classes={r["label"]: r.asDict() for r in model.classes.collect()},
-        vocab=bounded_broadcast(model.vocab.select("term", "term_id", "idf"), bound),
-        coef=bounded_broadcast(_coef_table(model, labels), bound),
-        lexicon=bounded_broadcast(model.lexicon.select("token", "valence"), bound))
+        vocab=bounded_broadcast(model.vocab.select("term", "term_id", "idf")),
+        coef=bounded_broadcast(_coef_table(model, labels)),
+        lexicon=bounded_broadcast(model.lexicon.select("token", "valence")))
 
 
 def predict(items: DataFrame, model, key_cols, text_col: str = "text",
@@ -158,7 +158,12 @@ def score(df: DataFrame, model, key_cols, text_col: str = "text",
 
 @dataclass
 class TrainParams:
-    """Hyperparameters of one training run."""
+    """Hyperparameters of one training run.
+
+    Fits run until the loss changes by less than ``tol``; one that reaches
+    ``max_iter`` first is reported.  ``parallel_fits`` binary problems are
+    solved at a time, each with its own cached copy of the vectors.
+    """
     c_value: float = 1.0
     analyzer: str = "word"
     ngram_min: int = 1
@@ -166,8 +171,9 @@ class TrainParams:
     min_df: int = 2
     max_features: int | None = 60000
     sentiment_weight: float = 1.0
-    max_iter: int = 30
-    tol: float = 1e-6
+    max_iter: int = 1000
+    tol: float = 1e-4
+    parallel_fits: int = 8
 
 
 def _to_vector(size: int):
@@ -204,11 +210,11 @@ def _fit_binary(data: DataFrame, positive, weight_pos: float, weight_neg: float,
                     maxIter=params.max_iter, tol=params.tol, standardization=False,
                     fitIntercept=True)
     model = svc.fit(labelled)
-    return model.coefficients.toArray(), float(model.intercept)
+    return model.coefficients.toArray(), float(model.intercept), model.summary().totalIterations
 
 
 def train_svm(vectors: DataFrame, weights: dict, c_value: float, params: TrainParams):
-    """One-vs-rest, class-weighted linear SVMs: ``{label: (coefficients, intercept)}``.
+    """One-vs-rest, class-weighted linear SVMs: ``{label: (coefficients, intercept, iterations)}``.
 
     ``vectors`` has ``label`` and ``features``; ``weights`` maps each label
     to its balanced weight.  With three or more classes each binary problem
@@ -221,21 +227,20 @@ def train_svm(vectors: DataFrame, weights: dict, c_value: float, params: TrainPa
     counts = {r["label"]: r["n"] for r in
               vectors.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(labels) == 1:
-        return {labels[0]: (None, 1.0)}
+        return {labels[0]: (None, 1.0, 0)}
     if len(labels) == 2:
         neg, pos = labels
         total = weights[pos] * counts[pos] + weights[neg] * counts[neg]
-        w, b = _fit_binary(vectors, pos, weights[pos], weights[neg], 1.0 / (c_value * total), params)
-        return {pos: (w, b), neg: (-w, -b)}
+        w, b, n = _fit_binary(vectors, pos, weights[pos], weights[neg], 1.0 / (c_value * total), params)
+        return {pos: (w, b, n), neg: (-w, -b, n)}
     n_all = sum(counts.values())
 
     def fit(lab):
         total = weights[lab] * counts[lab] + (n_all - counts[lab])
         return lab, _fit_binary(vectors, lab, weights[lab], 1.0, 1.0 / (c_value * total), params)
 
-    # Each iteration of a fit is one small Spark job whose cost is mostly
-    # scheduling latency, so all binary problems are submitted at once.
-    with ThreadPoolExecutor(max_workers=min(len(labels), 32)) as pool:
+    # Each iteration of a fit is one Spark job; several fits at a time hide its scheduling latency.
+    with ThreadPoolExecutor(max_workers=params.parallel_fits) as pool:
         return dict(pool.map(fit, labels))
 
 
@@ -246,6 +251,7 @@ class Trained:
     vocabulary: DataFrame      # term, term_id, doc_freq, term_freq, idf
     weights: DataFrame         # label, count, weight
     svm: DataFrame             # label, feature_id (-1 intercept), weight
+    fits: DataFrame            # label, iterations, converged
 
 
 def training_inputs(train: DataFrame, lexicon: DataFrame, params: "TrainParams",
@@ -289,11 +295,10 @@ def fit_model(train: DataFrame, lexicon: DataFrame, params: TrainParams = TrainP
     z = feats.standardize(sent, "compound", mean, std)
     assembled = feats.assemble_features(tf, z, [key], vocab_size)
     vectors = feature_vectors(assembled, docs.select(key, "label"), key, vocab_size + 1)
-    # One partition per DOCS_PER_PARTITION training documents: every
-    # optimizer iteration runs one task per partition, so small training
-    # sets should not pay for idle partitions and large ones still spread.
-    parts = max(1, -(-n_docs // DOCS_PER_PARTITION))
-    vectors = materialize(vectors.repartition(parts))
+    # Every optimizer iteration runs one task per partition: a few per core,
+    # and fewer only where a task would have next to nothing to do.
+    cores = spark.sparkContext.defaultParallelism
+    vectors = materialize(vectors.repartition(max(1, min(2 * cores, n_docs // MIN_DOCS_PER_PARTITION))))
 
     weights_df = feats.class_weights(docs.select("label"))
     weights = {r["label"]: float(r["weight"]) for r in weights_df.collect()}
@@ -302,7 +307,7 @@ def fit_model(train: DataFrame, lexicon: DataFrame, params: TrainParams = TrainP
     labels = sorted(fitted)
     rows = []
     for lab in labels:
-        w, b = fitted[lab]
+        w, b, _ = fitted[lab]
         coef = [] if w is None else [(int(i), float(x)) for i, x in enumerate(w) if x != 0.0]
         rows.append((lab, b, coef))
     # Coefficients are model-sized; they come back from MLlib on the driver.
@@ -327,4 +332,9 @@ def fit_model(train: DataFrame, lexicon: DataFrame, params: TrainParams = TrainP
     model = LinearModel(vocab=vocab.select("term_id", "term", "idf"),
                         coefs=materialize(coefs), classes=materialize(classes),
                         settings=settings, lexicon=lexicon)
-    return Trained(model=model, vocabulary=vocab, weights=weights_df, svm=svm)
+    fits = [(lab, n, n < params.max_iter) for lab, (_, _, n) in sorted(fitted.items())]
+    stopped = [lab for lab, _, converged in fits if not converged]
+    if stopped:
+        warnings.warn(f"stopped after {params.max_iter} iterations without converging: {stopped}", stacklevel=2)
+    return Trained(model=model, vocabulary=vocab, weights=weights_df, svm=svm,
+                   fits=spark.createDataFrame(fits, "label string, iterations int, converged boolean"))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsift.functions.text import clean_text, is_placeholder, md5_rank_key, normalize_whitespace
-from postsift.session import one_row_join, spread
+from postsift.session import bounded_broadcast, materialize, one_row_join, spread
 
 SPLIT_NAMES = ("train", "val", "test")
 
@@ -65,20 +65,24 @@ def label_dictionary(df: DataFrame, label_col: str = "label") -> DataFrame:
 
 
 def encode_labels(df: DataFrame, labels: DataFrame, label_col: str = "label") -> DataFrame:
-    """Add ``label_id`` from the dictionary; null or unlisted labels get null.
-
-    The dictionary has one row per class, so it is broadcast.
-    """
+    """Add ``label_id`` from the dictionary; null or unlisted labels get null."""
     lookup = labels.select(F.col("label").alias("_lbl"), "label_id")
-    return (df.join(F.broadcast(lookup), F.col(label_col) == F.col("_lbl"), "left")
+    return (df.join(bounded_broadcast(lookup), F.col(label_col) == F.col("_lbl"), "left")
             .drop("_lbl"))
 
 
+def null_unlisted_labels(df: DataFrame, allowed: DataFrame, label_col: str = "label") -> DataFrame:
+    """Make every label that is not exactly in ``allowed`` (column ``label``) null."""
+    listed = bounded_broadcast(allowed.select(F.col("label").alias("_ok")).distinct())
+    return (df.join(listed, F.col(label_col) == F.col("_ok"), "left")
+            .withColumn(label_col, F.col("_ok")).drop("_ok"))
+
+
 def decode_labels(df: DataFrame, labels: DataFrame, id_col: str = "label_id",
                   out_col: str = "label") -> DataFrame:
     """Add the label name of ``id_col``; an unmapped id gives null."""
     lookup = labels.select(F.col("label_id").alias("_id"), F.col("label").alias(out_col))
-    return df.join(F.broadcast(lookup), F.col(id_col) == F.col("_id"), "left").drop("_id")
+    return df.join(bounded_broadcast(lookup), F.col(id_col) == F.col("_id"), "left").drop("_id")
 
 
 def class_sizes(df: DataFrame, label_col: str = "label") -> DataFrame:
@@ -94,7 +98,8 @@ def rare_class_report(df: DataFrame, min_count: int = 2, label_col: str = "label
 
 def drop_rare_classes(df: DataFrame, min_count: int = 2, label_col: str = "label") -> DataFrame:
     """Keep labelled rows whose class has at least ``min_count`` rows."""
-    rare = rare_class_report(df, min_count, label_col).select(F.col("label").alias("_rare"))
+    rare = bounded_broadcast(class_sizes(df, label_col).where(F.col("count") < min_count)
+                             .select(F.col("label").alias("_rare")))
     return (df.where(F.col(label_col).isNotNull())
             .join(rare, F.col(label_col) == F.col("_rare"), "left_anti"))
 
@@ -183,16 +188,17 @@ def rank_within_class(df: DataFrame, class_col: str, hash_col: str, id_col: str,
 
 def assign_splits(df: DataFrame, label_col: str = "label", text_col: str = "text",
                   id_col: str = "row_id", test_size: float = 0.2, val_size: float = 0.1,
-                  seed: int = 42) -> DataFrame:
+                  seed: int = 42, sizes: DataFrame | None = None) -> DataFrame:
     """Add ``split`` ('train', 'val' or 'test') with exact per-class quotas.
 
     Inside a class rows rank by ``md5('<seed>:' + text)`` then ``id_col``;
     the first ranks are train, then val, then test.  Rows need a non-null
-    label.  The result does not depend on partitioning.
+    label.  The result does not depend on partitioning.  ``sizes`` gives the
+    rows per label where they are known; rows of other labels are dropped.
     """
-    sizes = class_sizes(df, label_col)
-    quotas = split_quotas(sizes, test_size, val_size).select(
-        F.col("label").alias("_q_label"), "n_train", "n_val")
+    sizes = class_sizes(df, label_col) if sizes is None else sizes
+    quotas = bounded_broadcast(split_quotas(sizes, test_size, val_size).select(
+        F.col("label").alias("_q_label"), "n_train", "n_val"))
     hashed = df.withColumn("_h", md5_rank_key(text_col, seed))
     ranked = rank_within_class(hashed, label_col, "_h", id_col)
     split = (F.when(F.col("class_rank") < F.col("n_train"), F.lit("train"))
@@ -209,9 +215,9 @@ def stratified_split(df: DataFrame, test_size: float = 0.2, val_size: float = 0.
 
     Returns ``row_id, label, split``.
     """
-    kept = drop_rare_classes(df, min_count).select(
-        "row_id", "label", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    return assign_splits(kept, test_size=test_size, val_size=val_size, seed=seed).select(
+    common = class_sizes(df).where(F.col("count") >= min_count)
+    rows = drop_unlabelled(df).select("row_id", "label", F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    return assign_splits(rows, test_size=test_size, val_size=val_size, seed=seed, sizes=common).select(
         "row_id", "label", "split")
 
 
@@ -260,14 +266,15 @@ def preprocess(df: DataFrame, cleaner: str = "clean_text", test_size: float = 0.
     candidates = cleaned.where(F.col("_stage") == 0).drop("_stage")
     deduped = dedup_first(candidates, key="text", order_col="row_id").persist(
         StorageLevel.MEMORY_AND_DISK)
-    labels = label_dictionary(deduped)
-    sizes = class_sizes(deduped)
-    presplit = (sizes.join(F.broadcast(labels), "label")
+    # One row per class; labels, quotas and reports are made from it without reading the rows again.
+    sizes = materialize(class_sizes(deduped))
+    labels = label_dictionary(sizes)
+    presplit = (sizes.join(labels, "label")
                 .select("label", "label_id", F.col("count").cast("long").alias("count"))
                 .orderBy(F.desc("count"), "label"))
     rare = sizes.where(F.col("count") < min_count).orderBy("label")
-    kept = drop_rare_classes(deduped, min_count)
-    rows = encode_labels(assign_splits(kept, test_size=test_size, val_size=val_size, seed=seed),
+    common = sizes.where(F.col("count") >= min_count)
+    rows = encode_labels(assign_splits(deduped, test_size=test_size, val_size=val_size, seed=seed, sizes=common),
                          labels)
     rows = rows.select("row_id", "text", "label", F.col("label_id").cast("int"), "split")
 

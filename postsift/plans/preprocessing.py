@@ -30,7 +30,7 @@ class Preprocessed:
 def preprocess_job(corpus: DataFrame, out_dir: str, cleaner: str = "clean_text",
                    test_size: float = 0.2, val_size: float = 0.1, seed: int = 42,
                    input_path: str | None = None, write_inspection: bool = True,
-                   split_format: str = "csv") -> Preprocessed:
+                   split_format: str = "csv", allowed: DataFrame | None = None) -> Preprocessed:
     """Run preprocessing on ``corpus`` (``row_id, text, label``) and write every output.
 
     Written under ``out_dir``: ``assigned`` (all surviving rows with their
@@ -40,9 +40,15 @@ def preprocess_job(corpus: DataFrame, out_dir: str, cleaner: str = "clean_text",
     in one job under ``reports``: ``data_version`` (SHA-256 of the input
     files, when ``input_path`` is given), ``funnel``, ``split_counts``,
     ``presplit_label_counts`` and ``rare_classes``.
+
+    With ``allowed`` (column ``label``), rows of any other label count as
+    unlabelled: they are dropped, and the funnel says how many.
     """
     spark = corpus.sparkSession
-    prepared = prep.preprocess(corpus.select("row_id", "text", "label"), cleaner=cleaner,
+    corpus = corpus.select("row_id", "text", "label")
+    if allowed is not None:
+        corpus = prep.null_unlisted_labels(corpus, allowed)
+    prepared = prep.preprocess(corpus, cleaner=cleaner,
                                test_size=test_size, val_size=val_size, seed=seed)
     labels = materialize(prepared.labels)
     prepared.rows.write.partitionBy("split").parquet(f"{out_dir}/assigned")

@@ -599,13 +599,14 @@ def evaluate_served_predictions(spark, data_dir):
 def end_to_end_retrain(spark, data_dir):
     """Validate, preprocess, train and gate on the posts; score pending requests if it passes.
 
-    Pending requests are those without a review label.  Returns the scored
-    pending requests, or no rows when the new model fails its gate.
+    Posts whose label is not in the catalog count as unlabelled.  Pending
+    requests are those without a review label.  Returns the scored pending
+    requests, or no rows when the new model fails its gate.
     """
     base = job_dir(spark, "end_to_end_retrain")
     validate_job(corpus(spark, data_dir), allowed_labels(spark, data_dir), f"{base}/validation")
     prepared = preprocess_job(corpus(spark, data_dir), f"{base}/data",
-                              input_path=f"{data_dir}/posts.parquet")
+                              input_path=f"{data_dir}/posts.parquet", allowed=allowed_labels(spark, data_dir))
     rows, _ = read_splits(spark, prepared.out_dir, fmt="csv")
     run = train_evaluate_job(rows, lexicon(spark, data_dir), f"{base}/training")
     pending = requests(spark, data_dir).where(F.col("reviewed_label").isNull())

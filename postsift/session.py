@@ -30,6 +30,10 @@ DEFAULT_CONF = {
 }
 
 
+# Largest table that a job broadcasts, measured as JSON text.
+MAX_BROADCAST_BYTES = 512 << 20
+
+
 def build_session(master: str | None = None, app_name: str = "postsift",
                   conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the defaults above."""
@@ -85,18 +89,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` only after measuring that it holds at most ``max_bytes``.
 
-    Meant for model-sized tables (label dictionaries, vocabularies, lexicons,
-    coefficients) that are reused by several joins: the table is cached, its
-    size is counted once, and a larger table is left to the planner, which
-    then shuffles both sides instead.
+    Meant for tables that should be small (label dictionaries, quotas,
+    vocabularies, lexicons, coefficients) and are reused by several joins:
+    the table is computed once, its rows are measured as JSON text, and a
+    larger table is left to the planner, which then shuffles both sides.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached.count() <= max_rows:
-        return F.broadcast(cached)
-    return cached
+    table = materialize(df)
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if size <= max_bytes else table
 
 
 def one_row_join(*frames: DataFrame) -> DataFrame:
