@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -111,9 +112,13 @@ class MergeCodec:
         np.add.at(whole, row, hashes)
         place = (start - offsets[row]).astype(np.uint64)
         variant = mix(whole[row] + mix(place + np.uint64(self.seed))) % np.uint64(self.variants)
-        ids, size = self.known.lookup(mix(hashes + variant), lambda first: [
-            self.segment(raw[a:b].decode(), v)
-            for a, b, v in zip(start[first].tolist(), end[first].tolist(), variant[first].tolist())])
+
+        def segment_new(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            found = [self.segment(raw[a:b].decode(), v)
+                     for a, b, v in zip(start[new].tolist(), end[new].tolist(), variant[new].tolist())]
+            return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(ids) for ids in found], np.int64)
+
+        ids, size = self.known.lookup(mix(hashes + variant), segment_new)
         return ids, np.bincount(row, size, len(texts)).astype(np.int64)
 
     def decode(self, ids: list[int]) -> str:

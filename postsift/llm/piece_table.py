@@ -9,6 +9,13 @@ import numpy as np
 KNOWN_PIECES = 2_000_000
 
 
+def in_order(ids: np.ndarray, size: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``ids`` (of ``size`` ids each) that ``order`` lists, one after another."""
+    begin, size = (np.cumsum(size) - size)[order], size[order]
+    before = np.cumsum(size) - size
+    return ids[np.arange(int(size.sum())) + np.repeat(begin - before, size)], size
+
+
 class PieceTable:
     """Ids by piece hash.  Above ``limit`` pieces all are forgotten and learned anew."""
 
@@ -22,12 +29,13 @@ class PieceTable:
         self.ids = np.zeros(0, np.uint32)
 
     def lookup(self, hashes: np.ndarray,
-               encode: Callable[[np.ndarray], list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
+               encode: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces one after another, and the number of ids of each.
 
-        ``encode`` gets the positions of pieces that are not known yet.
+        ``encode`` gets the positions of pieces that are not known yet, and
+        returns their ids in the same form.
         """
-        distinct, first = np.unique(hashes, return_index=True)
+        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         new = np.ones(len(distinct), bool)
         if len(self.hash):
             new = self.hash[np.minimum(np.searchsorted(self.hash, distinct), len(self.hash) - 1)] != distinct
@@ -35,14 +43,13 @@ class PieceTable:
             self._forget()
             new[:] = True
         if new.any():
-            encoded = encode(first[new])
-            size = np.array([len(e) for e in encoded], np.int64)
+            ids, size = encode(first[new])
             at = np.searchsorted(self.hash, distinct[new])
             self.hash = np.insert(self.hash, at, distinct[new])
             self.begin = np.insert(self.begin, at, len(self.ids) + np.cumsum(size) - size)
             self.size = np.insert(self.size, at, size)
-            self.ids = np.concatenate((self.ids, np.array([i for e in encoded for i in e], np.uint32)))
-        at = np.searchsorted(self.hash, hashes)
+            self.ids = np.concatenate((self.ids, ids))
+        at = np.searchsorted(self.hash, distinct)[which]
         size = self.size[at]
         before = np.cumsum(size) - size
         return self.ids[np.arange(int(size.sum())) + np.repeat(self.begin[at] - before, size)], size

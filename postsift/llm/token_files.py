@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postsift.llm.batches import slices
-from postsift.llm.piece_table import PieceTable
+from postsift.llm.piece_table import PieceTable, in_order
 from postsift.llm.wordhash import classify, hash_spans, text_buffer
 from postsift.session import job_dir
 
 END_OF_TEXT = 2
 BLOCK_IDS = 1 << 16
 SEGMENT_IDS = 1 << 20
+JOINED_PIECES = 1 << 8
 
 # 1 blank, 2 ASCII letter, 3 other visible ASCII, 0 the rest.
 _CLASSES = bytes(1 if c == 32 else 2 if c < 128 and chr(c).isalpha() else 3 if 33 <= c < 127 else 0
@@ -49,10 +51,34 @@ class PieceEncoder:
 
         self.tokenizer, self.known = Tokenizer.from_file(tokenizer_file), PieceTable()
         self.tokenizer.encode_special_tokens = True
-
-    def _encode(self, pieces: list[str]) -> list[list[int]]:
-        return [e.ids for k in range(0, len(pieces), 4096)
-                for e in self.tokenizer.encode_batch_fast(pieces[k:k + 4096], add_special_tokens=False)]
+        # Every character of a byte-level token stands for one byte.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(ids) for ids in found], np.int64)
+
+    def _encode(self, data: np.ndarray, start: np.ndarray, end: np.ndarray,
+                open_ended: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces and how many each has.
+
+        Pieces that break off on both sides are joined and encoded together;
+        the bytes of their tokens tell where each one ends.
+        """
+        raw = data.tobytes()
+        alone, joined = np.flatnonzero(open_ended), np.flatnonzero(~open_ended)
+        ids, size = self._ids([raw[a:b].decode() for a, b in zip(start[alone].tolist(), end[alone].tolist())])
+        parts, order, sizes = [ids], [alone, joined], [size]
+        for k in range(0, len(joined), JOINED_PIECES):
+            a, b = start[joined[k:k + JOINED_PIECES]], end[joined[k:k + JOINED_PIECES]]
+            text = b"".join([raw[i:j] for i, j in zip(a.tolist(), b.tolist())])
+            ids, _ = self._ids([text.decode()])
+            last = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(b - a)) + 1
+            parts.append(ids)
+            sizes.append(np.diff(last, prepend=0))
+        return in_order(np.concatenate(parts), np.concatenate(sizes), np.argsort(np.concatenate(order)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the number of ids of each text."""
@@ -64,9 +90,11 @@ class PieceEncoder:
         cut[1:-1] = (kind[1:-1] == 1) & (kind[2:] == 2) & (kind[:-2] >= 2)
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         start = np.flatnonzero(cut)
-        end, raw = np.append(start[1:], len(data)), data.tobytes()
-        ids, size = self.known.lookup(hash_spans(data, start, end), lambda first: self._encode(
-            [raw[a:b].decode() for a, b in zip(start[first].tolist(), end[first].tolist())]))
+        end = np.append(start[1:], len(data))
+        # The first piece of a text follows nothing, and white space at the end of one could run on.
+        open_ended = (kind[start] != 1) | (kind[np.minimum(start + 1, len(data) - 1)] != 2) | (kind[end - 1] < 2)
+        ids, size = self.known.lookup(hash_spans(data, start, end), lambda new: self._encode(
+            data, start[new], end[new], open_ended[new]))
         row = np.searchsorted(offsets, start, "right") - 1
         return ids, np.bincount(row, size, len(texts)).astype(np.int64)
 
