@@ -140,7 +140,8 @@ def _sign(c):
 
 def sentiment_score(df: DataFrame, lexicon: DataFrame, key_cols, text_col: str = "text",
                     weight: float = 1.0, lookup_ready: bool = False,
-                    colocated: bool = False) -> DataFrame:
+                    colocated: bool = False, boosters=BOOSTER_UP, dampeners=BOOSTER_DOWN,
+                    negators=NEGATORS) -> DataFrame:
     """Lexicon-based compound sentiment per document: ``keys..., compound``.
 
     Text is split on white space, one-character tokens are dropped and
@@ -195,9 +196,9 @@ def sentiment_score(df: DataFrame, lexicon: DataFrame, key_cols, text_col: str =
     # The preceding words act one after another, the nearest first.
     for prev, scale in zip(("p1", "p2", "p3"), BOOSTER_DISTANCE_SCALE):
         word = F.col(f"c.{prev}")
-        step = (F.when(word.isin(*BOOSTER_UP), F.lit(BOOSTER_STEP))
-                .when(word.isin(*BOOSTER_DOWN), F.lit(-BOOSTER_STEP)).otherwise(F.lit(0.0)))
-        v = F.when(word.isin(*NEGATORS), v * NEGATION_SCALE).otherwise(v + step * scale * F.signum(v))
+        step = (F.when(word.isin(*boosters), F.lit(BOOSTER_STEP))
+                .when(word.isin(*dampeners), F.lit(-BOOSTER_STEP)).otherwise(F.lit(0.0)))
+        v = F.when(word.isin(*negators), v * NEGATION_SCALE).otherwise(v + step * scale * F.signum(v))
     but = (F.when((F.col("_but") > 0) & (F.col("c.pos") < F.col("_but")), F.lit(BUT_BEFORE))
            .when((F.col("_but") > 0) & (F.col("c.pos") > F.col("_but")), F.lit(BUT_AFTER))
            .otherwise(F.lit(1.0)))
