@@ -24,6 +24,8 @@ from postsift.llm.wordhash import NON_SPACE, combine, find_words, mix
 from postsift.session import materialize
 
 SIZE_STEP = 1.5
+# 64-bit words of the parity bits that stand for a set.
+PARITY_WORDS = 4
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -77,21 +79,35 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def _describe(size: int, percent: int) -> Callable:
+def _describe(size: int, percent: int | None = None) -> Callable:
+    """Size and name of every set, and its regions if ``percent`` is given."""
     def start():
         def compute(texts: pa.Array) -> list[pa.Array]:
             sets = shingle_sets(texts, size)
             name = np.array([np.add.reduce(mix(s)) + np.uint64(len(s)) for s in sets], np.uint64)
-            return [pa.array([len(s) for s in sets], pa.int64()), pa.array(mix(name).view(np.int64)),
-                    _lists([region_keys(s, percent) for s in sets])]
+            described = [pa.array([len(s) for s in sets], pa.int64()), pa.array(mix(name).view(np.int64))]
+            return described if percent is None else [*described, _lists([region_keys(s, percent) for s in sets])]
 
         return compute
 
     return start
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """For each of 256 groups of shingles, whether the set holds an odd number of them.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    odd = np.bincount((shingles & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def _shingles(size: int) -> Callable:
-    return lambda: lambda texts: [_lists(shingle_sets(texts, size))]
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        sets = shingle_sets(texts, size)
+        return [_lists(sets), _lists([parity(s) for s in sets])]
+
+    return lambda: compute
 
 
 def _cells(members: DataFrame) -> DataFrame:
@@ -114,10 +130,10 @@ def _cells(members: DataFrame) -> DataFrame:
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Sizes of both sets and the shingles of only one of them, those of ``a`` first."""
-    left = sets.select(F.col("name").alias("a"), F.col("shingles").alias("_a"))
+    left = sets.select(F.col("name").alias("a"), F.col("shingles").alias("_a"), "parity")
     right = sets.select(F.col("name").alias("b"), F.col("shingles").alias("_b"))
     return pairs.join(left, "a").join(right, "b").select(
-        "a", "b", F.size("_a").alias("n_a"), F.size("_b").alias("n_b"),
+        "a", "b", "parity", F.size("_a").alias("n_a"), F.size("_b").alias("n_b"),
         F.concat(F.array_except("_a", "_b"), F.array_except("_b", "_a")).alias("apart"))
 
 
@@ -127,7 +143,7 @@ def _linked(percent: int) -> Column:
 
 
 def _around_pivots(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compare every set with its pivots: (a, b, linked, apart, first)."""
+    """Compare every set with its pivots: (a, b, n_a, parity, linked, apart, first)."""
     linked, apart = _linked(percent), F.size("apart")
     # Linked sets differ in at most this many shingles.
     most = F.floor(F.col("n_a") * (100 - percent) / percent)
@@ -135,18 +151,19 @@ def _around_pivots(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         apart - most)
     pairs = cells.where("name <> pivot").select(F.col("name").alias("a"), F.col("pivot").alias("b"))
     return materialize(_compare(pairs, sets).select(
-        "a", "b", linked.alias("linked"), "apart",
+        "a", "b", "n_a", "parity", linked.alias("linked"), "apart",
         F.greatest(F.lit(0), apart - F.greatest(F.lit(1), shared) + 1).cast("int").alias("first")))
 
 
-def _open_pairs(around: DataFrame) -> DataFrame:
+def _open_pairs(around: DataFrame, percent: int) -> DataFrame:
     """Pairs that a cell leaves open: (a, b).
 
     Take a set u that is not linked to its pivot c.  If another set x differs
     from c in other shingles than u does, x is no closer to u than c is.  So u
     can only link to sets that share some of its differences to c.  By the
     triangle inequality they must share so many that one lies among the
-    ``first`` rarest of both.
+    ``first`` rarest of both.  Pairs whose parities differ in more bits than
+    linked sets can have differences are left out.
     """
     lost = around.where("not linked").select("b").distinct()
     apart = around.join(lost, "b", "left_semi").select("a", "b", "linked", "first", F.explode("apart").alias("key"))
@@ -155,13 +172,17 @@ def _open_pairs(around: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("n", "key"))).alias("keys"), F.count("*").alias("n_common"))
     # Differences that no other member has come first and need no partner.
     alone = F.size("apart") - F.col("n_common")
+    words = [F.col("parity")[k].alias(f"p{k}") for k in range(PARITY_WORDS)]
     keyed = around.join(ranked, ["a", "b"]).select(
-        "a", "b", "linked",
+        "a", "b", "linked", "n_a", *words,
         F.explode(F.slice("keys", F.lit(1), F.greatest(F.lit(0), F.col("first") - alone).cast("int"))["key"]).alias("key"))
-    keyed = keyed.select("a", "linked", F.xxhash64("b", "key").alias("region"))
-    far = keyed.where("not linked").select("region", F.col("a").alias("b"))
-    return keyed.join(far, "region").where("a < b or (linked and a > b)").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    keyed = keyed.withColumn("region", F.xxhash64("b", "key")).drop("b", "key")
+    near, far = keyed.alias("x"), keyed.where("not linked").alias("y")
+    bits = sum((F.bit_count(F.col(f"x.p{k}").bitwiseXOR(F.col(f"y.p{k}"))) for k in range(PARITY_WORDS)), F.lit(0))
+    close = bits * (100 + percent) <= (F.col("x.n_a") + F.col("y.n_a")) * (100 - percent)
+    once = F.expr("x.a < y.a or (x.linked and x.a > y.a)")
+    return near.join(far, (F.col("x.region") == F.col("y.region")) & once & close).select(
+        F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
 
 
 def similarity_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 3,
@@ -175,23 +196,24 @@ def similarity_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     Rows that repeat an id are returned as often as they come.
     """
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    described = materialize(map_texts(keyed, "text", "n_shingles bigint, name bigint, regions array<bigint>",
-                                      _describe(size, percent), ["doc_id"]).select(f"{ROW}.doc_id", "n_shingles",
-                                                                                   "name", "regions"))
+    described = materialize(map_texts(keyed, "text", "n_shingles bigint, name bigint", _describe(size), ["doc_id"]).select(
+        f"{ROW}.doc_id", "n_shingles", "name"))
     filled = described.where("n_shingles > 0")
     # Equal sets are one point of the space from here on.
     firsts = filled.groupBy("name").agg(F.min("doc_id").alias("first_id"))
     # Dealt out by region once, for finding the shared regions and for their members.
-    inside = filled.select("name", F.explode("regions").alias("region")).repartition("region")
+    # The keys outweigh the texts, so they are made here and stored nowhere else.
+    inside = map_texts(keyed, "text", "n_shingles bigint, name bigint, regions array<bigint>", _describe(size, percent),
+                       ["doc_id"]).select("name", F.explode("regions").alias("region")).repartition("region")
     shared = inside.groupBy("region").agg(F.min("name").alias("low"), F.max("name").alias("high"),
                                           F.count("*").alias("n")).where("low <> high").select("region", "n")
     members = materialize(inside.join(shared, "region").distinct())
     points = members.select("name").distinct().join(firsts, "name")
     texts = keyed.join(points.select(F.col("first_id").alias("doc_id"), "name"), "doc_id").dropDuplicates(["name"])
-    sets = materialize(map_texts(texts, "text", "shingles array<bigint>", _shingles(size), ["name"]).select(
-        f"{ROW}.name", "shingles"))
+    sets = materialize(map_texts(texts, "text", "shingles array<bigint>, parity array<bigint>", _shingles(size),
+                                 ["name"]).select(f"{ROW}.name", "shingles", "parity"))
     around = _around_pivots(_cells(members), sets, percent)
-    between = _compare(_open_pairs(around), sets).where(_linked(percent)).select("a", "b")
+    between = _compare(_open_pairs(around, percent), sets).where(_linked(percent)).select("a", "b")
     roots = connected_components(around.where("linked").select("a", "b").union(between))
     named = firsts.join(roots.withColumnRenamed("node", "name"), "name", "left").select(
         "name", "first_id", F.coalesce("root", "name").alias("root"))
