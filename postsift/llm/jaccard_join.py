@@ -12,6 +12,7 @@ reach; what meets there is compared itself.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from postsift.session import materialize
 SIZE_STEP = 1.5
 # 64-bit words of the parity bits that stand for a set.
 PARITY_WORDS = 4
+# Standard deviations of the number of empty blocks to allow for.
+EMPTY_MARGIN = 1.0
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -43,14 +46,26 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return out
 
 
+@lru_cache(maxsize=1024)
+def block_count(differences: int, members: float) -> tuple[int, int]:
+    """Blocks for sets of at least ``members`` shingles, and how many of them may be empty."""
+    spare = differences // 50
+    for _ in range(20):
+        blocks = differences + 1 + spare
+        empty = blocks * float(np.exp(-members / blocks))
+        spare = max(differences // 50, int(empty + EMPTY_MARGIN * empty ** 0.5))
+    return differences + 1 + spare, spare
+
+
 def region_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of the regions a set lies in; linked sets that differ share at least one.
 
     Sets of a size class are cut into blocks by hash range, more blocks than
     two linked sets of that class can have differences, so one block is the
     same in both.  A set near the upper end of its class also enters the next
-    one.  Sets with many empty blocks add keys of single shingles, as their
-    common blocks might all be empty.
+    one.  There are spare blocks for those that stay empty by chance.  Sets with
+    more empty ones add keys of single shingles, as their common blocks might
+    all be empty.
     """
     n, keys = len(shingles), []
     level = int(np.floor(np.log(max(n, 1)) / np.log(SIZE_STEP) + 1e-9))
@@ -62,8 +77,7 @@ def region_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         differences = int(2 * high / (100 + percent) * (100 - percent) + 1e-9)
         if not differences or not n:
             continue
-        spare = differences // 50
-        blocks = differences + 1 + spare
+        blocks, spare = block_count(differences, low * percent / 100)
         block = ((shingles >> np.uint64(40)) * np.uint64(blocks)) >> np.uint64(24)
         first = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
         salt = np.uint64(step << 32)

@@ -62,21 +62,23 @@ def test_decontamination_marks_words_and_removes_documents(spark, docs):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {4, 5, 6, 9, 10, 11, 12}
 
 
-def test_jaccard_components_match_all_pairs(spark, docs):
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
+def test_jaccard_components_match_all_pairs(spark, docs, size, percent):
     rows = [(k, " ".join(w if random.Random(k * 999 + i).random() > k % 5 / 150 else f"x{k}" for i, w in enumerate(
         _prose(k // 20, 90).split()))) for k in range(100, 260)]
     table = docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id bigint, text string"))
     sets = {}
     for k, text in _texts(table).items():
         words = (text or "").split()
-        sets[k] = {tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+        sets[k] = {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
     root = {k: k for k in sets}
     for _ in range(6):
         for a in sets:
             for b in sets:
-                if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     root[a] = root[b] = min(root[a], root[b])
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similarity_components(table).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similarity_components(
+        table, size=size, percent=percent).collect()}
     assert found == {k: (len(sets[k]), root[k]) for k in sets}
     assert jaccard_join.similarity_components(docs.limit(0)).count() == 0
 
