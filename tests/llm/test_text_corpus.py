@@ -155,3 +155,17 @@ def test_languages_and_empty_tables(spark, docs):
 def test_shared_passages_are_found(docs):
     found = {(r.doc_id, r.other_id) for r in shared_passages.shared_passages(docs).collect()}
     assert {(2, 1), (3, 1), (8, 1)} <= found and not {4, 5, 6, 7, 10, 11, 12} & {a for a, _ in found}
+
+
+def _passages_of(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return {(r.doc_id, r.other_id): r for r in shared_passages.shared_passages(rows).collect()}
+
+
+def test_shortest_verbatim_passages_are_found_whole(spark):
+    texts = []
+    for k in range(40):
+        passage = _prose(1000 + k, 50)
+        texts += [f"{_prose(2000 + k, 30)} {passage} {_prose(3000 + k, 30)}", f"{_prose(4000 + k, 45)} {passage} {_prose(5000 + k, 20)}"]
+    found = _passages_of(spark, texts)
+    assert all(found[2 * k + 1, 2 * k].start <= 45 and found[2 * k + 1, 2 * k].end >= 95 for k in range(40))
