@@ -169,3 +169,14 @@ def test_shortest_verbatim_passages_are_found_whole(spark):
         texts += [f"{_prose(2000 + k, 30)} {passage} {_prose(3000 + k, 30)}", f"{_prose(4000 + k, 45)} {passage} {_prose(5000 + k, 20)}"]
     found = _passages_of(spark, texts)
     assert all(found[2 * k + 1, 2 * k].start <= 45 and found[2 * k + 1, 2 * k].end >= 95 for k in range(40))
+
+
+def test_passages_with_changed_words_are_found(spark):
+    texts = []
+    for k in range(40):
+        words = _prose(1000 + k, 80).split()
+        # Every tenth word is replaced by a made-up one.
+        changed = [f"x{k}y{i}" if i % 10 == 7 else word for i, word in enumerate(words)]
+        texts += [" ".join(words), f"{_prose(2000 + k, 30)} {' '.join(changed)}"]
+    found = _passages_of(spark, texts)
+    assert sum((2 * k + 1, 2 * k) in found for k in range(40)) >= 39
