@@ -180,3 +180,11 @@ def test_passages_with_changed_words_are_found(spark):
         texts += [" ".join(words), f"{_prose(2000 + k, 30)} {' '.join(changed)}"]
     found = _passages_of(spark, texts)
     assert sum((2 * k + 1, 2 * k) in found for k in range(40)) >= 39
+
+
+def test_passage_whose_parts_stand_in_earlier_documents_is_found(spark):
+    one, two = _prose(1, 30), _prose(2, 30)
+    texts = [f"{_prose(3, 40)} {one} {_prose(4, 40)}", f"{_prose(5, 40)} {two} {_prose(6, 40)}",
+             f"{_prose(7, 40)} {one} {two} {_prose(8, 40)}", f"{_prose(9, 40)} {one} {two} {_prose(10, 40)}"]
+    found = _passages_of(spark, texts)
+    assert set(found) == {(3, 2)} and found[3, 2].end - found[3, 2].start >= 60
