@@ -1,8 +1,9 @@
 """SentencePiece BPE encoding with seeded merge dropout, and lossless decoding.
 
-Merges are taken from an agenda, best first.  A keyed hash decides for every
-candidate merge whether it is skipped, so the same seed always gives the same
-segmentation and other seeds give others.
+Merges are taken from an agenda, best first.  For every occurrence of a piece
+of text a keyed hash decides which candidate merges are skipped, so the same
+seed always gives the same segmentation and other seeds give others.  Ids are
+computed once for each piece and each choice of skipped merges.
 """
 
 from __future__ import annotations
@@ -18,23 +19,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from postsift.llm.batches import ROW, map_texts
-from postsift.llm.piece_table import PieceTable
+from postsift.llm.piece_table import PieceTable, in_order
 from postsift.llm.wordhash import hash_spans, mix, text_buffer
 
 DROPOUT = 0.1
-VARIANTS = 4
 _SPACE = "▁"
-_MASK = (1 << 64) - 1
 
 
 class MergeCodec:
     """Encoder and decoder for a SentencePiece BPE model with byte fallback."""
 
-    def __init__(self, model_file: str, dropout: float = DROPOUT, seed: int = 0, variants: int = VARIANTS):
+    def __init__(self, model_file: str, dropout: float = DROPOUT, seed: int = 0):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
-        self.limit, self.seed, self.variants = int(dropout * (1 << 32)), seed, variants if dropout else 1
+        self.dropout, self.seed = dropout, seed
         self.known, self.score, self.id, self.bytes_id = PieceTable(), {}, {}, {}
         self.raw: list[bytes] = []
         for i in range(model.get_piece_size()):
@@ -48,15 +47,18 @@ class MergeCodec:
                 self.raw.append(piece.replace(_SPACE, " ").encode())
                 self.score[piece], self.id[piece] = -model.get_score(i), i
 
-    def _skipped(self, variant: int, piece: int, at: int) -> bool:
-        """Keyed by seed and variant: whether the merge into ``piece`` at a position is left out."""
-        value = (self.seed * 0x9E3779B97F4A7C15 + variant * 0xC2B2AE3D27D4EB4F + piece * 0x165667B19E3779F9 + at + 1) & _MASK
-        value = ((value ^ value >> 29) * 0xBF58476D1CE4E5B9) & _MASK
-        value = ((value ^ value >> 32) * 0x94D049BB133111EB) & _MASK
-        return value >> 32 < self.limit
+    def _next_skip(self, occurrence: np.ndarray, number: int) -> np.ndarray:
+        """How many candidate merges are kept before the next one is skipped, each skipped with the same chance."""
+        if self.dropout >= 1:
+            return np.zeros(len(occurrence), np.int64)
+        drawn = mix(occurrence + np.uint64((number + 1) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)) >> np.uint64(11)
+        return (np.log((drawn + 0.5) / 2.0 ** 53) / np.log1p(-self.dropout)).astype(np.int64)
 
-    def segment(self, text: str, variant: int = 0) -> list[int]:
-        """Ids of one piece of text in which blanks stand only at the beginning."""
+    def segment(self, text: str, skipped: tuple[int, ...] = ()) -> tuple[int, list[int]]:
+        """Number of candidate merges, and ids, of one piece of text in which blanks stand only at the beginning.
+
+        ``skipped`` has the candidates to leave out, numbered in the order in which they come up.
+        """
         # A space mark in the text itself is kept apart from blanks and written as bytes.
         part = [_SPACE if c == " " else "" if c == _SPACE else c for c in text]
         after, before = list(range(1, len(part) + 1)), list(range(-1, len(part) - 1))
@@ -71,12 +73,13 @@ class MergeCodec:
 
         for k in range(len(part) - 1):
             propose(k, k + 1)
-        alive = [True] * len(part)
+        alive, tried = [True] * len(part), 0
         while agenda:
             _, left, right, merged = heapq.heappop(agenda)
             if not (alive[left] and alive[right]) or after[left] != right or part[left] + part[right] != merged:
                 continue
-            if self.limit and self._skipped(variant, self.id[merged], left):
+            tried += 1
+            if tried - 1 in skipped:
                 continue
             part[left], alive[right], after[left] = merged, False, after[right]
             if after[right] < len(part):
@@ -90,7 +93,7 @@ class MergeCodec:
                     ids.append(self.id[piece])
                 else:
                     ids += [self.bytes_id[b] for b in (piece or _SPACE).encode()]
-        return ids
+        return tried, ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the number of ids of each text."""
@@ -107,18 +110,37 @@ class MergeCodec:
         end, raw = np.append(start[1:], len(data)), data.tobytes()
         hashes = hash_spans(data, start, end)
         row = np.searchsorted(offsets, start, "right") - 1
-        # The text and the place in it choose one of a few variants for each piece.
+        # The text and the place in it decide what is skipped in each occurrence.
         whole = np.zeros(len(texts), np.uint64)
         np.add.at(whole, row, hashes)
         place = (start - offsets[row]).astype(np.uint64)
-        variant = mix(whole[row] + mix(place + np.uint64(self.seed))) % np.uint64(self.variants)
-
-        def segment_new(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            found = [self.segment(raw[a:b].decode(), v)
-                     for a, b, v in zip(start[new].tolist(), end[new].tolist(), variant[new].tolist())]
-            return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(ids) for ids in found], np.int64)
-
-        ids, size = self.known.lookup(mix(hashes + variant), segment_new)
+        occurrence = mix(whole[row] + mix(place + np.uint64(self.seed)))
+        active, key, skips = np.arange(len(start)), hashes, np.zeros((len(start), 0), np.int64)
+        runs, sizes, run_of, known = [], [], np.zeros(len(start), np.int64), 0
+        while len(active):
+            def segment_new(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                at = active[new]
+                found = [self.segment(raw[a:b].decode(), tuple(left_out))
+                         for a, b, left_out in zip(start[at].tolist(), end[at].tolist(), skips[new].tolist())]
+                return (np.fromiter(chain.from_iterable((tried, *ids) for tried, ids in found), np.uint32),
+                        np.array([len(ids) + 1 for _, ids in found], np.int64))
+
+            ids, size = self.known.lookup(key, segment_new)
+            first = np.cumsum(size) - size
+            runs.append(np.delete(ids, first))
+            sizes.append(size - 1)
+            run_of[active] = known + np.arange(len(active))
+            known += len(active)
+            if not self.dropout:
+                break
+            # Candidates up to the last one left out are settled; another may be left out after it.
+            skip = self._next_skip(occurrence[active], skips.shape[1])
+            if skips.shape[1]:
+                skip += skips[:, -1] + 1
+            again = skip < ids[first]
+            active, skips = active[again], np.column_stack((skips[again], skip[again]))
+            key = mix(key[again] + skip[again].astype(np.uint64) + np.uint64(1))
+        ids, size = in_order(np.concatenate(runs), np.concatenate(sizes), run_of)
         return ids, np.bincount(row, size, len(texts)).astype(np.int64)
 
     def decode(self, ids: list[int]) -> str:

@@ -113,6 +113,19 @@ def test_merge_dropout_is_lossless_and_seeded(docs):
     assert all(r.lossless for r in merge_dropout.encode_documents(docs, file).collect())
 
 
+def test_merges_are_dropped_for_each_occurrence():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    codec = merge_dropout.MergeCodec(file, 0.1)
+    _, plain = codec.segment(" international")
+    ids, sizes = codec.encode(pa.array([f"international {k}" for k in range(4000)]))
+    found = [tuple(ids[end - size:end].tolist()) for end, size in zip(sizes.cumsum(), sizes)]
+    assert len({f[:6] for f in found}) > 20
+    whole = sum(f[:len(plain)] == tuple(plain) for f in found) / len(found)
+    rng = random.Random(1)
+    drawn = [codec.segment(" international", tuple(k for k in range(60) if rng.random() < 0.1))[1] for _ in range(4000)]
+    assert abs(whole - drawn.count(plain) / len(drawn)) < 0.04
+
+
 def test_secrets_are_found_and_masked(docs):
     rows = {r.doc_id: r for r in secrets.secret_report(docs).collect()}
     assert rows[10].n_assign == 1 and rows[4].spans == "" and rows[1].n_hex == 0
