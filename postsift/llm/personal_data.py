@@ -1,8 +1,8 @@
 """Personal data in text, and the terms that give it away.
 
-Patterns find the protected entities.  Terms near an entity are weighed by
-how often they occur with it against how often they occur at all; those that
-disclose it are removed too.
+Patterns find the protected entities.  The terms of the documents that hold an
+entity are weighed by how often they occur with it against how often they
+occur at all; those that disclose one are removed from every document.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.llm.spans import match_spans, replace_spans
-from postsift.session import materialize
+from postsift.session import bounded_broadcast, materialize
 
 KINDS = ("email", "ip", "card", "phone", "term")
 # Possessive quantifiers and looks behind keep long runs of letters or digits linear.
@@ -22,7 +22,6 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 TERM = r"(?<!\p{L})\p{L}{4,}+"
-REACH = 60
 LEAST_SHARE = 0.5
 LEAST_BITS = 4.0
 LEAST_DOCUMENTS = 2
@@ -59,38 +58,33 @@ def entities(text: Column) -> Column:
     return F.concat(*[of_kind(number, kind) for number, kind in enumerate(PATTERNS)])
 
 
-def _terms_near(found: DataFrame) -> DataFrame:
-    """(doc_id, entity, term, start, end) for the words within reach of each entity."""
-    near = found.where(F.size("entities") > 0).select("doc_id", "text", F.explode("entities").alias("e"))
-    begin = F.greatest(F.lit(0), F.col("e.start") - REACH)
-    near = near.select("doc_id", F.lower("e.value").alias("entity"), F.explode(F.array(
-        F.struct(begin.alias("at"), F.substring("text", begin + 1, F.col("e.start") - begin).alias("part")),
-        F.struct(F.col("e.end").alias("at"), F.substring("text", F.col("e.end") + 1, F.lit(REACH)).alias("part")))).alias("side"))
-    near = near.withColumn("word", F.explode(match_spans(F.col("side.part"), TERM)))
-    # Words at the rim of the window may be cut off.
-    inside = ((F.col("word.start") > 0) | (F.col("side.at") == 0)) & (F.col("word.end") < REACH)
-    return near.where(inside).select("doc_id", "entity", F.lower("word.value").alias("term"),
-                                     (F.col("side.at") + F.col("word.start")).alias("start"),
-                                     (F.col("side.at") + F.col("word.end")).alias("end"))
-
-
-def disclosing_terms(near: DataFrame, docs: DataFrame, text: str = "text", least_share: float = LEAST_SHARE,
-                     least_bits: float = LEAST_BITS, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """(entity, term) pairs where the term reveals the entity.
-
-    Of the documents that hold the term, at least ``least_share`` have the
-    entity beside it, and the term raises the entity's probability by
-    ``least_bits`` bits.  Counts cover all documents.
+def _terms(text: Column) -> Column:
+    """The distinct words of a text that can disclose an entity."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+
+
+def disclosing_terms(found: DataFrame, docs: DataFrame, least_share: float = LEAST_SHARE, least_bits: float = LEAST_BITS,
+                     least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+    """Terms that reveal an entity, with counts over all documents.
+
+    ``found`` has the ``entities`` of the documents and, as ``text``, what stands around them.
+
+    Of the documents that hold the term, at least ``least_share`` hold the
+    entity too, and the term raises the entity's probability by ``least_bits``
+    bits.
     """
-    pairs = near.select("doc_id", "entity", "term").distinct()
-    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= least_documents)
-    held_by = pairs.select("doc_id", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
-    terms = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     total = docs.count()
+    held = found.where(F.size("entities") > 0).select("text", F.explode(F.array_distinct(
+        F.transform("entities", lambda e: F.lower(e["value"])))).alias("entity"))
+    # An entity of fewer documents has no term in enough of them.
+    held_by = held.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= least_documents)
+    together = held.join(held_by, "entity").select("entity", "n_entity", F.explode(_terms(F.col("text"))).alias("term")).groupBy(
+        "entity", "term").agg(F.count("*").alias("n_both"), F.first("n_entity").alias("n_entity")).where(
+        F.col("n_both") >= least_documents)
+    terms = docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     bits = F.log2(F.col("n_both") * F.lit(float(total)) / F.col("n_term") / F.col("n_entity"))
-    return together.join(terms, "term").join(held_by, "entity").where(
-        (F.col("n_both") >= least_share * F.col("n_term")) & (bits >= least_bits)).select("entity", "term")
+    return together.join(terms, "term").where(
+        (F.col("n_both") >= least_share * F.col("n_term")) & (bits >= least_bits)).select("term").distinct()
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -102,14 +96,21 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """
     plain = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     found = plain.withColumn("entities", entities(F.col("text")))
-    # The text is kept for the few rows that hold an entity, to read around it.
-    found = materialize(found.withColumn("text", F.when(F.size("entities") > 0, F.col("text"))))
-    near = materialize(_terms_near(found))
-    revealing = near.join(disclosing_terms(near, plain), ["entity", "term"]).groupBy("doc_id").agg(
-        F.collect_set(F.struct(F.lit(len(KINDS) - 1).alias("kind"), "start", "end")).alias("terms"))
+    # The text is kept for the few rows that hold an entity, without the entities.
+    by_start = F.array_sort(F.transform("entities", lambda e: F.struct(e["start"].alias("start"), e["end"].alias("end"))))
+    around = replace_spans(F.col("text"), by_start, lambda s: F.lit(" "))
+    found = materialize(found.withColumn("text", F.when(F.size("entities") > 0, around)))
+    revealing = bounded_broadcast(disclosing_terms(found, plain))
+    held = plain.select("doc_id", F.explode(_terms(F.col("text"))).alias("term")).join(revealing, "term").groupBy(
+        "doc_id").agg(F.concat_ws("|", F.collect_set("term")).alias("held"))
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("held"), F.lit(r")(?!\p{L})"))
+    places = plain.join(held, "doc_id").select("doc_id", match_spans(F.col("text"), pattern).alias("places"))
+    # Terms inside an entity go with it.
+    outside = F.filter("places", lambda w: ~F.exists("entities", lambda e: (e["start"] < w["end"]) & (w["start"] < e["end"])))
+    terms = F.transform(outside, lambda w: F.struct(F.lit(len(KINDS) - 1).alias("kind"), w["start"].alias("start"), w["end"].alias("end")))
     own = F.transform("entities", lambda e: F.struct(e["kind"].alias("kind"), e["start"].alias("start"), e["end"].alias("end")))
-    return found.join(revealing, "doc_id", "left").select("doc_id", F.when(
-        F.col("terms").isNull(), own).otherwise(F.concat(own, F.array_sort("terms"))).alias("spans"))
+    return found.select("doc_id", "entities").join(places, "doc_id", "left").select("doc_id", F.when(
+        F.col("places").isNull(), own).otherwise(F.concat(own, terms)).alias("spans"))
 
 
 def sanitize(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

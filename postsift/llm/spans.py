@@ -8,15 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def match_spans(text: Column, pattern: str) -> Column:
+def match_spans(text: Column, pattern: str | Column) -> Column:
     """(start, end, value) of all leftmost non-overlapping matches, in code points.
 
     The pattern may not match the empty string.  Positions follow from the
     lengths of the matches and of the pieces between them.
     """
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     empty = F.expr("CAST(array() AS array<struct<start: int, end: int, value: string>>)")
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+                          F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"))
     found = F.aggregate(
         pieces, F.struct(F.lit(0).alias("at"), empty.alias("out")),
         lambda a, p: F.when(p["match"].isNull(), a).otherwise(F.struct(
@@ -26,7 +27,7 @@ def match_spans(text: Column, pattern: str) -> Column:
                 (a["at"] + F.length(p["gap"]) + F.length(p["match"])).alias("end"),
                 p["match"].alias("value")))).alias("out"))),
         lambda a: a["out"])
-    return F.when(text.rlike(pattern), found).otherwise(empty)
+    return F.when(F.rlike(text, pattern), found).otherwise(empty)
 
 
 def replace_spans(text: Column, spans: Column, mask: Callable[[Column], Column]) -> Column:

@@ -158,6 +158,15 @@ def test_personal_data_is_found_and_generalized(docs):
     assert rows[4].spans == "" and "[EMAIL]" in _texts(personal_data.sanitize(docs))[10]
 
 
+def test_disclosing_terms_go_wherever_they_stand(spark):
+    # The names and addresses are made up for the test.
+    far = _prose(1, 60)
+    texts = [f"Quillon wrote. {far} q.v@example.org", f"mail q.v@example.org {far} regards, Quillon", f"{far} ask quillon, then Quillon again"]
+    rows = spark.createDataFrame(list(enumerate(texts + [_prose(k, 60) for k in range(50, 130)])), "doc_id bigint, text string")
+    clean = _texts(personal_data.sanitize(rows))
+    assert not any("quillon" in clean[k].lower() for k in range(3)) and clean[2].endswith("ask , then  again")
+
+
 def test_languages_and_empty_tables(spark, docs):
     profiles = language_id.learn_profiles(docs)
     found = {r.doc.doc_id: r for r in language_id.identify(docs, profiles).collect()}
