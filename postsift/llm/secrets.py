@@ -8,6 +8,7 @@ random keys do not.
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Callable
 
@@ -29,6 +30,11 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=
 SENSITIVE = re.compile(r"passw|secret|token|key|credential|auth|private|bearer|login|pwd", re.A | re.I)
 CONTEXT = 64
 NOVEL_SHARE = 0.7
+# Long keys of a small alphabet compress, but no better than random strings of this alphabet.
+RANDOM_SHARE = 0.95
+_UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+ALPHABETS = (_DIGITS + "ABCDEF", _DIGITS + "abcdef", _UPPER + "234567", _LOWER + "234567", _DIGITS + _UPPER, _DIGITS + _LOWER,
+             _DIGITS + _LOWER + "_-", _DIGITS + _UPPER + "_-", _DIGITS + _UPPER + _LOWER + "+/_=-")
 DICTIONARY_BYTES = 16 << 10
 
 FOUND = ("spans array<struct<start: int, kind: int, end: int>>, "
@@ -93,6 +99,16 @@ def novelty(value: str, context: str, identifiers: str) -> float:
     return (len(compress((context + value).encode())) - len(compress(context.encode()))) / len(value)
 
 
+def is_novel(value: str, context: str, identifiers: str, novel_share: float = NOVEL_SHARE) -> bool:
+    """Whether ``value`` adds many bytes for its length, or as many as a random string of its length and alphabet."""
+    share = novelty(value, context, identifiers)
+    if share >= novel_share:
+        return True
+    alphabet = next((a for a in ALPHABETS if set(value) <= set(a)), ALPHABETS[-1])
+    alike = "".join(random.Random(len(value)).choices(alphabet, k=len(value)))
+    return share >= RANDOM_SHARE * novelty(alike, context, identifiers)
+
+
 def find_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = None,
                  novel_share: float = NOVEL_SHARE) -> DataFrame:
     """Add ``spans`` to the struct column ``doc``: (start, kind, end), sorted.
@@ -110,7 +126,7 @@ def find_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = N
         merged = []
         for own, value in zip(spans.to_pylist(), texts.to_pylist()):
             base = [(s["start"], s["kind"], s["end"]) for s in own]
-            new = [(a, 3, b) for a, b, v, c in candidates(value or "", base) if novelty(v, c, identifiers) >= novel_share]
+            new = [(a, 3, b) for a, b, v, c in candidates(value or "", base) if is_novel(v, c, identifiers, novel_share)]
             merged.append([dict(zip(("start", "kind", "end"), s)) for s in sorted(base + new)])
         return [pa.array(merged, spans.type)]
 

@@ -136,6 +136,16 @@ def test_secrets_are_found_and_masked(docs):
     assert secrets.novelty("q8Zr2LxV0pWn7TbK", "auth ", "") > 0.7 > secrets.novelty("session_name_2session_name_2", "session_name_2 ", "")
 
 
+def test_long_keys_of_few_characters_are_novel():
+    # Made-up keys.
+    rng = random.Random(5)
+    for letters, size in (("0123456789ABCDEF", 96), ("0123456789ABCDEF", 512), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 512)):
+        assert all(secrets.is_novel("".join(rng.choices(letters, k=size)), "private_key: ", "") for _ in range(50))
+    assert not secrets.is_novel("the_name_of_the_session_2_" * 6, "private_key: ", "")
+    assert not secrets.is_novel("get_user_account_settings_from_the_remote_configuration_service_and_store_them_in_the_local_"
+                                "session_cache_for_later_requests_v2", "private_key: ", "")
+
+
 def test_archive_restores_records(spark, tmp_path):
     pages = spark.createDataFrame([(3, "u", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "u", None), (5, "u", "")],
                                   "page_id bigint, url string, html string")
