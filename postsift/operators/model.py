@@ -14,29 +14,26 @@ trained here or given:
 Scoring is therefore a join: long-form TF-IDF rows meet a broadcast,
 per-term table of class weights, one aggregate per document sums the
 dot products, and the label with the largest rounded score wins (ties to
-the smallest label).  Training fits one MLlib ``LinearSVC`` per class
-(hinge loss, L2 penalty, balanced class weights) on sparse vectors; the
-binary fits run concurrently from driver threads.
+the smallest label).  Training fits a linear SVM per class (squared hinge
+loss, L2 penalty, balanced class weights), all of them in the same passes over
+the training rows; see :mod:`postsift.operators.svm`.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import warnings
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.linalg import SparseVector, VectorUDT
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsift.functions.text import clean_text
 from postsift.operators import features as feats
+from postsift.operators.svm import fit_one_vs_rest
 from postsift.session import bounded_broadcast, materialize
 
-MIN_DOCS_PER_PARTITION = 5_000
-
 SETTINGS_SCHEMA = ("analyzer string, ngram_min int, ngram_max int, min_df int, max_features int, "
                    "sentiment_weight double, sentiment_mean double, sentiment_std double, "
                    "c_value double, trained_at timestamp_ntz")
@@ -160,9 +157,8 @@ def score(df: DataFrame, model, key_cols, text_col: str = "text",
 class TrainParams:
     """Hyperparameters of one training run.
 
-    Fits run until the loss changes by less than ``tol``; one that reaches
-    ``max_iter`` first is reported.  ``parallel_fits`` binary problems are
-    solved at a time, each with its own cached copy of the vectors.
+    A fit runs until its gradient has fallen to ``tol`` of the first one; one
+    that is not there after ``max_iter`` evaluations is reported.
     """
     c_value: float = 1.0
     analyzer: str = "word"
@@ -172,76 +168,38 @@ class TrainParams:
     max_features: int | None = 60000
     sentiment_weight: float = 1.0
     max_iter: int = 1000
-    tol: float = 1e-4
-    parallel_fits: int = 8
+    tol: float = 5e-3
 
 
-def _to_vector(size: int):
-    @F.udf(VectorUDT())
-    def to_vector(indices, values):
-        return SparseVector(size, indices or [], values or [])
-    return to_vector
+def feature_arrays(features_long: DataFrame, docs: DataFrame, key: str) -> DataFrame:
+    """Add ``indices`` and ``values`` of each document from long-form ``key, feature_id, value``."""
+    grouped = (features_long.groupBy(key)
+               .agg(F.array_sort(F.collect_list(F.struct("feature_id", "value"))).alias("_e")))
+    return docs.join(grouped, key).select(
+        *docs.columns, F.col("_e.feature_id").alias("indices"), F.col("_e.value").alias("values"))
 
 
-def feature_vectors(features_long: DataFrame, docs: DataFrame, key: str, size: int) -> DataFrame:
-    """Sparse MLlib vectors per document from long-form ``key, feature_id, value``.
+def train_svm(rows: DataFrame, width: int, weights: dict, c_value: float, params: TrainParams) -> dict:
+    """One-vs-rest, class-weighted linear SVMs: ``{label: (coefficients, intercept, steps, converged)}``.
 
-    The one Python step of training: MLlib needs a vector column and Spark
-    has no built-in expression that builds a sparse vector from index and
-    value arrays.  The entries of one document are bounded by its length.
-    """
-    grouped = (features_long.groupBy(key)
-               .agg(F.array_sort(F.collect_list(F.struct("feature_id", "value"))).alias("_e")))
-    # Sorted in the JVM; Python only wraps the two arrays into a vector.
-    indices = F.transform("_e", lambda e: e["feature_id"])
-    values = F.transform("_e", lambda e: e["value"].cast("double"))
-    return (docs.join(grouped, key, "left")
-            .withColumn("features", _to_vector(size)(indices, values)).drop("_e"))
-
-
-def _fit_binary(data: DataFrame, positive, weight_pos: float, weight_neg: float,
-                reg: float, params: TrainParams):
-    labelled = data.select(
-        "features",
-        F.when(F.col("label") == F.lit(positive), 1.0).otherwise(0.0).alias("y"),
-        F.when(F.col("label") == F.lit(positive), F.lit(weight_pos))
-        .otherwise(F.lit(weight_neg)).alias("w"))
-    svc = LinearSVC(featuresCol="features", labelCol="y", weightCol="w", regParam=reg,
-                    maxIter=params.max_iter, tol=params.tol, standardization=False,
-                    fitIntercept=True)
-    model = svc.fit(labelled)
-    return model.coefficients.toArray(), float(model.intercept), model.summary().totalIterations
-
-
-def train_svm(vectors: DataFrame, weights: dict, c_value: float, params: TrainParams):
-    """One-vs-rest, class-weighted linear SVMs: ``{label: (coefficients, intercept, iterations)}``.
-
-    ``vectors`` has ``label`` and ``features``; ``weights`` maps each label
-    to its balanced weight.  With three or more classes each binary problem
-    weights only its positive rows; with two classes one problem is fitted
-    with both weights and the second class mirrors the first.  The penalty
-    is ``1 / (C * sum of row weights)``, which puts MLlib's averaged loss on
-    the scale of a C-weighted sum.
+    ``rows`` has ``label, indices, values``; ``weights`` maps each label to its
+    balanced weight.  With three or more classes each binary problem weights
+    only its positive rows; with two classes one problem is fitted with both
+    weights and the second class mirrors the first.
     """
     labels = sorted(weights)
-    counts = {r["label"]: r["n"] for r in
-              vectors.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(labels) == 1:
-        return {labels[0]: (None, 1.0, 0)}
+        return {labels[0]: (np.zeros(width), 1.0, 0, True)}
+    number = F.map_from_arrays(F.array(*map(F.lit, labels)), F.array(*[F.lit(k) for k in range(len(labels))]))
     if len(labels) == 2:
         neg, pos = labels
-        total = weights[pos] * counts[pos] + weights[neg] * counts[neg]
-        w, b, n = _fit_binary(vectors, pos, weights[pos], weights[neg], 1.0 / (c_value * total), params)
-        return {pos: (w, b, n), neg: (-w, -b, n)}
-    n_all = sum(counts.values())
-
-    def fit(lab):
-        total = weights[lab] * counts[lab] + (n_all - counts[lab])
-        return lab, _fit_binary(vectors, lab, weights[lab], 1.0, 1.0 / (c_value * total), params)
-
-    # Each iteration of a fit is one Spark job; several fits at a time hide its scheduling latency.
-    with ThreadPoolExecutor(max_workers=params.parallel_fits) as pool:
-        return dict(pool.map(fit, labels))
+        # Class 0 is the larger label here, and the only problem.
+        coded = rows.withColumn("label", F.when(F.col("label") == pos, 0).otherwise(1))
+        [(w, b, steps, done)] = fit_one_vs_rest(coded, width, [weights[pos]], [weights[neg]], c_value, params.tol, params.max_iter)
+        return {pos: (w, b, steps, done), neg: (-w, -b, steps, done)}
+    fitted = fit_one_vs_rest(rows.withColumn("label", number[F.col("label")]), width, [weights[x] for x in labels],
+                             [1.0] * len(labels), c_value, params.tol, params.max_iter)
+    return dict(zip(labels, fitted))
 
 
 @dataclass
@@ -294,23 +252,19 @@ def fit_model(train: DataFrame, lexicon: DataFrame, params: TrainParams = TrainP
     mean, std = float(stats["m"] or 0.0), float(stats["s"] or 0.0)
     z = feats.standardize(sent, "compound", mean, std)
     assembled = feats.assemble_features(tf, z, [key], vocab_size)
-    vectors = feature_vectors(assembled, docs.select(key, "label"), key, vocab_size + 1)
-    # Every optimizer iteration runs one task per partition: a few per core,
-    # and fewer only where a task would have next to nothing to do.
-    cores = spark.sparkContext.defaultParallelism
-    vectors = materialize(vectors.repartition(max(1, min(2 * cores, n_docs // MIN_DOCS_PER_PARTITION))))
+    vectors = feature_arrays(assembled, docs.select(key, "label"), key)
 
     weights_df = feats.class_weights(docs.select("label"))
     weights = {r["label"]: float(r["weight"]) for r in weights_df.collect()}
-    fitted = train_svm(vectors, weights, params.c_value, params)
+    fitted = train_svm(vectors, vocab_size + 1, weights, params.c_value, params)
 
     labels = sorted(fitted)
     rows = []
     for lab in labels:
-        w, b, _ = fitted[lab]
-        coef = [] if w is None else [(int(i), float(x)) for i, x in enumerate(w) if x != 0.0]
+        w, b = fitted[lab][:2]
+        coef = [(int(i), float(w[i])) for i in np.flatnonzero(w)]
         rows.append((lab, b, coef))
-    # Coefficients are model-sized; they come back from MLlib on the driver.
+    # Coefficients are model-sized.
     fit_df = spark.createDataFrame(rows, "label string, intercept double, "
                                          "coef array<struct<feature_id:int,weight:double>>")
     long_coef = fit_df.select("label", F.explode("coef").alias("c")).select(
@@ -332,7 +286,7 @@ def fit_model(train: DataFrame, lexicon: DataFrame, params: TrainParams = TrainP
     model = LinearModel(vocab=vocab.select("term_id", "term", "idf"),
                         coefs=materialize(coefs), classes=materialize(classes),
                         settings=settings, lexicon=lexicon)
-    fits = [(lab, n, n < params.max_iter) for lab, (_, _, n) in sorted(fitted.items())]
+    fits = [(lab, steps, done) for lab, (_, _, steps, done) in sorted(fitted.items())]
     stopped = [lab for lab, _, converged in fits if not converged]
     if stopped:
         warnings.warn(f"stopped after {params.max_iter} iterations without converging: {stopped}", stacklevel=2)
