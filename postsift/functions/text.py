@@ -25,13 +25,13 @@ WORD = r"\p{L}\p{N}_"
 # Placeholder texts that count as missing after stripping and lower-casing.
 PLACEHOLDER_TEXTS = ["", "nan", "none", "null"]
 
-# Patterns of the training cleaner, applied in this order, each match
-# replaced by one space: URLs, @mentions, #hashtags, then every run of
-# characters outside a-z, 0-9 and . , ! ? ' " -
+# Patterns of the training cleaner, each match replaced by one space: URLs,
+# @mentions, #hashtags, then every run of characters outside a-z, 0-9, the
+# space and . , ! ? ' " -
 URL_PATTERN = rf"http[^{WS}]+|www\.[^{WS}]+"
 MENTION_PATTERN = rf"@[{WORD}]+"
 HASHTAG_PATTERN = rf"#[{WORD}]+"
-OUTSIDE_ALPHABET_PATTERN = r"""[^a-z0-9.,!?'"-]+"""
+OUTSIDE_ALPHABET_PATTERN = r"""[^a-z0-9 .,!?'"@#-]+|[@#]"""
 
 
 def _col(c) -> Column:
@@ -61,16 +61,14 @@ def is_blank(c) -> Column:
 def clean_text(c) -> Column:
     """The training cleaner.
 
-    Null gives ''.  Strip, lower-case (full Unicode), blank out URLs,
-    mentions, hashtags and characters outside the small ASCII alphabet,
-    then drop the spaces left at both ends.  The last pattern also turns
-    every white-space run into one space, so the result has single inner
-    spaces only.
+    Null gives ''.  Lower-case (full Unicode), blank out URLs, then mentions,
+    hashtags and characters outside the small ASCII alphabet, and leave single
+    spaces, none at the ends.  A mark that begins no mention or hashtag is
+    such a character too, so all three can go in one pass over the text.
     """
-    s = F.lower(strip_ws(F.coalesce(_col(c), F.lit(""))))
-    for pattern in (URL_PATTERN, MENTION_PATTERN, HASHTAG_PATTERN, OUTSIDE_ALPHABET_PATTERN):
-        s = F.regexp_replace(s, pattern, " ")
-    return F.trim(s)
+    s = F.regexp_replace(F.lower(F.coalesce(_col(c), F.lit(""))), URL_PATTERN, " ")
+    s = F.regexp_replace(s, f"{MENTION_PATTERN}|{HASHTAG_PATTERN}|{OUTSIDE_ALPHABET_PATTERN}", " ")
+    return F.trim(F.regexp_replace(s, " {2,}", " "))
 
 
 def normalize_whitespace(c) -> Column:
@@ -173,3 +171,8 @@ def terms_from_units(units, analyzer: str, lo: int = 1, hi: int = 2) -> Column:
 def md5_rank_key(c, seed: int = 42) -> Column:
     """Lower-case hex md5 of ``'<seed>:' + text``, the seeded shuffle key."""
     return F.md5(F.concat(F.lit(f"{seed}:"), F.coalesce(_col(c), F.lit(""))))
+
+
+def text_digest(col) -> Column:
+    """SHA-256 of a text as 32 bytes: a short key for comparing whole texts (null stays null)."""
+    return F.unhex(F.sha2(F.col(col) if isinstance(col, str) else col, 256))

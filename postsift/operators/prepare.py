@@ -1,21 +1,16 @@
 """Cleaning, deduplication, label numbering and the exact stratified split.
 
 The split is the one order-dependent step.  A window partitioned by class
-would sort each class in one task, and a class can hold a third of all
-rows, so the position of a row inside its class is computed in three
-bounded levels instead:
-
-1. rows are grouped into *blocks* ``(class, hash, row_id div B)``; a block
-   holds at most B rows because row ids are unique, even when one text is
-   repeated on millions of rows;
-2. block sizes are summed per ``(class, hash prefix)`` bucket, a table of at
-   most classes x 16^digits rows, whose running totals give each bucket's
-   start;
-3. a running total over the blocks of one bucket gives each block's start,
-   and a row number inside the block (at most B rows) finishes the rank.
-
-Every window is bounded, every aggregate combines map-side, and the result
-is identical to sorting each class by ``(hash, row_id)``.
+would sort each class in one task, and a class can hold a third of all rows, so
+rows are ranked in buckets of their class and leading digits of their hash:
+
+1. the sizes of the buckets, a small table, give the rank at which each starts;
+2. the rows are dealt out by bucket, and numbered within it.
+
+Hashes are spread evenly, so only repeated texts can make a bucket large.  Such
+a bucket is cut further, by hash and range of row ids.  The starts are
+broadcast, and the rows are shuffled once.  The result is identical to sorting
+each class by ``(hash, row_id)``.
 """
 
 from __future__ import annotations
@@ -23,11 +18,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from postsift.functions.text import clean_text, is_placeholder, md5_rank_key, normalize_whitespace
-from postsift.session import bounded_broadcast, materialize, one_row_join, spread
+from postsift.functions.text import clean_text, is_placeholder, md5_rank_key, normalize_whitespace, text_digest
+from postsift.session import bounded_broadcast, materialize, spread
 
 SPLIT_NAMES = ("train", "val", "test")
 
@@ -43,15 +38,17 @@ def drop_unlabelled(df: DataFrame, label_col: str = "label") -> DataFrame:
 
 
 def dedup_first(df: DataFrame, key: str = "text", order_col: str = "row_id") -> DataFrame:
-    """Keep the earliest row (smallest ``order_col``) of each ``key`` value.
+    """Keep the earliest row (smallest ``order_col``, which is unique) of each ``key`` value.
 
-    Later rows go whatever their labels.  ``min_by`` combines map-side, so a
-    key repeated on a huge number of rows is reduced before the shuffle.
+    Later rows go whatever their labels.  Texts are compared by digest, and only
+    digests that repeat are joined back, so the texts themselves are neither
+    sorted nor shuffled while the repeated ones are few enough to broadcast.
     """
-    others = [c for c in df.columns if c != key]
-    best = F.min_by(F.struct(*[F.col(c) for c in others]), F.col(order_col))
-    return df.groupBy(key).agg(best.alias("_first")).select(
-        *[F.col(f"_first.{c}").alias(c) if c != key else F.col(key) for c in df.columns])
+    digest = F.col("_digest") if "_digest" in df.columns else text_digest(key)
+    repeated = df.groupBy(digest.alias("_repeated")).agg(F.min(order_col).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    repeated = bounded_broadcast(repeated.where(F.col("_n") > 1).drop("_n"))
+    return (df.join(repeated, digest.eqNullSafe(F.col("_repeated")), "left")
+            .where(F.col("_first").isNull() | (F.col("_first") == F.col(order_col))).drop("_repeated", "_first"))
 
 
 def label_dictionary(df: DataFrame, label_col: str = "label") -> DataFrame:
@@ -157,50 +154,59 @@ def split_quotas(sizes: DataFrame, test_size: float = 0.2, val_size: float = 0.1
     )
 
 
-def rank_within_class(df: DataFrame, class_col: str, hash_col: str, id_col: str,
-                      block_rows: int = 1 << 20, prefix_digits: int = 3) -> DataFrame:
+def _before(sizes: DataFrame, count_col: str, keys: list, order: list) -> DataFrame:
+    """Add ``_start``: the sum of ``count_col`` over the rows of the same ``keys`` that come before."""
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.withColumn("_start", F.coalesce(F.sum(count_col).over(earlier), F.lit(0)))
+
+
+def hash_buckets(df: DataFrame, class_col: str, hash_col: str, prefix_digits: int = 3) -> DataFrame:
+    """Rows per class and leading digits of the hash: at most ``16 ** prefix_digits`` per class."""
+    return materialize(df.groupBy(class_col, F.substring(hash_col, 1, prefix_digits).alias("_bucket")).agg(
+        F.count(F.lit(1)).alias("_n")))
+
+
+def rank_within_class(df: DataFrame, class_col: str, hash_col: str, id_col: str, block_rows: int = 1 << 20,
+                      prefix_digits: int = 3, buckets: DataFrame | None = None) -> DataFrame:
     """Add ``class_rank``: the 0-based position of each row in its class sorted by (hash, id).
 
-    See the module docstring for the three bounded levels.  ``id_col`` must
-    be unique; ``hash_col`` is a hex string.
+    See the module docstring.  ``id_col`` must be unique; ``hash_col`` is a hex
+    string.  ``buckets`` are the ``hash_buckets`` of the rows, where they are
+    at hand.
     """
-    keyed = df.withColumn("_blk", F.expr(f"{id_col} div {block_rows}"))
-    blocks = (keyed.groupBy(class_col, hash_col, "_blk").agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_bucket", F.substring(hash_col, 1, prefix_digits)))
-    bucket_sizes = blocks.groupBy(class_col, "_bucket").agg(F.sum("_n").alias("_bn"))
-    bucket_start = bucket_sizes.select(
-        class_col, "_bucket",
-        F.coalesce(F.sum("_bn").over(Window.partitionBy(class_col).orderBy("_bucket")
-                                     .rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_bstart"))
-    block_start = (blocks.withColumn(
-        "_kstart",
-        F.coalesce(F.sum("_n").over(Window.partitionBy(class_col, "_bucket")
-                                    .orderBy(hash_col, "_blk")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .join(bucket_start, [class_col, "_bucket"])
-        .select(class_col, hash_col, "_blk", (F.col("_bstart") + F.col("_kstart")).alias("_start")))
-    in_block = Window.partitionBy(class_col, hash_col, "_blk").orderBy(id_col)
-    return (keyed.join(block_start, [class_col, hash_col, "_blk"])
-            .withColumn("class_rank", F.col("_start") + F.row_number().over(in_block) - 1)
-            .drop("_blk", "_start"))
+    buckets = buckets if buckets is not None else hash_buckets(df, class_col, hash_col, prefix_digits)
+    starts = _before(buckets, "_n", [class_col], ["_bucket"]).withColumn("_large", F.col("_n") > block_rows).drop("_n")
+    rows = df.withColumn("_bucket", F.substring(hash_col, 1, prefix_digits)).join(
+        bounded_broadcast(starts), [class_col, "_bucket"])
+    in_bucket, start = [class_col, "_bucket"], F.col("_start")
+    if not buckets.where(F.col("_n") > block_rows).isEmpty():
+        block = F.when(F.col("_large"), F.concat_ws(":", hash_col, F.lpad(F.expr(f"{id_col} div {block_rows}").cast("string"), 20, "0")))
+        rows = rows.withColumn("_block", F.coalesce(block, F.lit("")))
+        sizes = rows.where("_large").groupBy(*in_bucket, "_block").agg(F.count(F.lit(1)).alias("_n"))
+        inside = _before(sizes, "_n", in_bucket, ["_block"]).withColumnRenamed("_start", "_inside").drop("_n")
+        rows = rows.join(bounded_broadcast(inside), [*in_bucket, "_block"], "left")
+        in_bucket, start = [*in_bucket, "_block"], start + F.coalesce("_inside", F.lit(0))
+    place = F.row_number().over(Window.partitionBy(*in_bucket).orderBy(hash_col, id_col))
+    return rows.withColumn("class_rank", start + place - 1).drop("_bucket", "_start", "_large", "_block", "_inside")
 
 
 def assign_splits(df: DataFrame, label_col: str = "label", text_col: str = "text",
                   id_col: str = "row_id", test_size: float = 0.2, val_size: float = 0.1,
-                  seed: int = 42, sizes: DataFrame | None = None) -> DataFrame:
+                  seed: int = 42, sizes: DataFrame | None = None, buckets: DataFrame | None = None) -> DataFrame:
     """Add ``split`` ('train', 'val' or 'test') with exact per-class quotas.
 
     Inside a class rows rank by ``md5('<seed>:' + text)`` then ``id_col``;
     the first ranks are train, then val, then test.  Rows need a non-null
     label.  The result does not depend on partitioning.  ``sizes`` gives the
     rows per label where they are known; rows of other labels are dropped.
+    ``buckets`` are the ``hash_buckets`` over a column ``_h`` that the rows
+    already have.
     """
     sizes = class_sizes(df, label_col) if sizes is None else sizes
     quotas = bounded_broadcast(split_quotas(sizes, test_size, val_size).select(
         F.col("label").alias("_q_label"), "n_train", "n_val"))
-    hashed = df.withColumn("_h", md5_rank_key(text_col, seed))
-    ranked = rank_within_class(hashed, label_col, "_h", id_col)
+    hashed = df if buckets is not None else df.withColumn("_h", md5_rank_key(text_col, seed))
+    ranked = rank_within_class(hashed, label_col, "_h", id_col, buckets=buckets)
     split = (F.when(F.col("class_rank") < F.col("n_train"), F.lit("train"))
              .when(F.col("class_rank") < F.col("n_train") + F.col("n_val"), F.lit("val"))
              .otherwise(F.lit("test")))
@@ -258,46 +264,44 @@ def preprocess(df: DataFrame, cleaner: str = "clean_text", test_size: float = 0.
     """
     clean = CLEANERS[cleaner]
     cleaned = spread(df).select("row_id", clean("text").alias("text"), "label")
-    cleaned = cleaned.withColumn("_stage", F.when(is_placeholder("text"), F.lit(1))
-                                 .when(F.col("label").isNull(), F.lit(2)).otherwise(F.lit(0)))
-    # The cleaned projection feeds the funnel counts and the deduplication;
-    # persisting it keeps the regex chain from running twice.
-    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
-    candidates = cleaned.where(F.col("_stage") == 0).drop("_stage")
-    deduped = dedup_first(candidates, key="text", order_col="row_id").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    cleaned = cleaned.withColumn("_removed", F.when(is_placeholder("text"), F.lit("bad_text"))
+                                 .when(F.col("label").isNull(), F.lit("unlabelled")))
+    # Counted while the texts are cleaned for the first time.
+    counted = Observation()
+    cleaned = cleaned.observe(counted, F.count(F.lit(1)).alias("rows"), *[
+        F.count_if(F.col("_removed") == reason).alias(reason) for reason in ("bad_text", "unlabelled")])
+    candidates = cleaned.where(F.col("_removed").isNull()).drop("_removed").withColumns(
+        {"_digest": text_digest("text"), "_h": md5_rank_key("text", seed)}).persist(StorageLevel.MEMORY_AND_DISK)
+    deduped = dedup_first(candidates, key="text", order_col="row_id").drop("_digest")
+    # Nothing is observed where there is nothing to read.
+    removed = dict.fromkeys(("rows", "bad_text", "unlabelled"), 0) if df.isEmpty() else counted.get
+    buckets = hash_buckets(deduped, "label", "_h")
     # One row per class; labels, quotas and reports are made from it without reading the rows again.
-    sizes = materialize(class_sizes(deduped))
+    sizes = materialize(buckets.groupBy("label").agg(F.sum("_n").alias("count")))
     labels = label_dictionary(sizes)
     presplit = (sizes.join(labels, "label")
                 .select("label", "label_id", F.col("count").cast("long").alias("count"))
                 .orderBy(F.desc("count"), "label"))
     rare = sizes.where(F.col("count") < min_count).orderBy("label")
     common = sizes.where(F.col("count") >= min_count)
-    rows = encode_labels(assign_splits(deduped, test_size=test_size, val_size=val_size, seed=seed, sizes=common),
-                         labels)
+    rows = encode_labels(assign_splits(deduped, test_size=test_size, val_size=val_size, seed=seed, sizes=common,
+                                       buckets=buckets), labels)
     rows = rows.select("row_id", "text", "label", F.col("label_id").cast("int"), "split")
 
-    stage_counts = cleaned.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(F.col("_stage") == 1).alias("dropped_bad_text"),
-        F.count_if(F.col("_stage") == 2).alias("dropped_label_na"),
-        F.count_if(F.col("_stage") == 0).alias("_candidates"))
-    dedup_counts = sizes.agg(
+    funnel = sizes.agg(
         F.coalesce(F.sum("count"), F.lit(0)).alias("_deduped"),
         F.count(F.lit(1)).alias("n_classes"),
-        F.coalesce(F.sum(F.when(F.col("count") < min_count, F.col("count"))), F.lit(0))
-        .alias("dropped_rare"))
-    funnel = one_row_join(stage_counts, dedup_counts).select(
-        F.col("raw_rows").cast("long"),
-        F.col("dropped_bad_text").cast("long"),
-        F.col("dropped_label_na").cast("long"),
-        (F.col("_candidates") - F.col("_deduped")).cast("long").alias("dropped_duplicates"),
+        F.coalesce(F.sum(F.when(F.col("count") < min_count, F.col("count"))), F.lit(0)).alias("dropped_rare")).select(
+        F.lit(removed["rows"]).cast("long").alias("raw_rows"),
+        F.lit(removed["bad_text"]).cast("long").alias("dropped_bad_text"),
+        F.lit(removed["unlabelled"]).cast("long").alias("dropped_label_na"),
+        (F.lit(removed["rows"] - removed["bad_text"] - removed["unlabelled"]) - F.col("_deduped"))
+        .cast("long").alias("dropped_duplicates"),
         F.col("n_classes").cast("long"),
         F.col("dropped_rare").cast("long"),
         (F.col("_deduped") - F.col("dropped_rare")).cast("long").alias("rows_after_clean"))
     return Prepared(rows=rows, labels=labels, funnel=funnel, presplit=presplit, rare=rare,
-                    persisted=(cleaned, deduped))
+                    persisted=(candidates,))
 
 
 def split_counts(rows: DataFrame) -> DataFrame:

@@ -1,11 +1,10 @@
 """Validation of a raw ``(text, label)`` corpus.
 
-Every report is an aggregate over one projection of the corpus with the
-token count and blank flag computed once per row.  Duplicate detection
-aggregates on ``(text, label)`` first, so a text repeated on a third of all
-rows collapses in the map-side partial aggregate instead of landing in one
-task; per-row flags join those counts back, and the skew-join handling of
-adaptive execution splits a hot key across tasks.
+Every report except the duplicate ones follows from a small table of row counts
+by label, token count and missing or blank text (``length_table``); the reports
+take it or the corpus itself.  Duplicates are found by the digest of their text,
+counted map-side first, so a text on a third of all rows is one row per task
+when it is shuffled.  Only the digests that repeat are joined back to the rows.
 """
 
 from __future__ import annotations
@@ -15,8 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postsift.functions.text import is_blank, token_count
-from postsift.session import one_row_join
+from postsift.functions.text import is_blank, text_digest, token_count
+from postsift.session import bounded_broadcast, one_row_join
 
 # The allowed labels used when a caller gives none.
 DEFAULT_ALLOWED_LABELS = ("Anxiety", "Bipolar", "Depression", "Normal",
@@ -48,39 +47,64 @@ def _blank(df: DataFrame):
     return F.col("blank") if "blank" in df.columns else is_blank("text")
 
 
-def with_length(df: DataFrame) -> DataFrame:
-    """Add ``n_tokens`` (white-space tokens of the raw text, null 0) and ``blank``."""
-    return df.withColumn("n_tokens", token_count("text")).withColumn("blank", is_blank("text"))
+def _missing(df: DataFrame):
+    return F.col("missing") if "missing" in df.columns else F.col("text").isNull()
+
+
+def _digest(df: DataFrame):
+    return F.col("digest") if "digest" in df.columns else text_digest("text")
+
+
+def _rows(df: DataFrame, condition=None):
+    """Number of rows (that meet a condition), of the corpus or of its ``length_table``."""
+    weight = F.col("n_rows") if "n_rows" in df.columns else F.lit(1)
+    return F.coalesce(F.sum(weight if condition is None else F.when(condition, weight)), F.lit(0)).cast("long")
+
+
+def measured(df: DataFrame) -> DataFrame:
+    """What validation needs of each row instead of its text.
+
+    ``row_id, label, n_tokens`` (white-space tokens, null 0), ``blank``,
+    ``missing`` and the text's ``digest``.
+    """
+    return df.select("row_id", "label", token_count("text").alias("n_tokens"), is_blank("text").alias("blank"),
+                     F.col("text").isNull().alias("missing"), text_digest("text").alias("digest"))
+
+
+def length_table(df: DataFrame) -> DataFrame:
+    """``n_rows`` by label, token count, and missing or blank text: a few rows per label and length."""
+    return df.groupBy("label", _ntok(df).alias("n_tokens"), _missing(df).alias("missing"), _blank(df).alias("blank")).agg(
+        F.count(F.lit(1)).alias("n_rows"))
 
 
 def profile(df: DataFrame, num_cols: int | None = None) -> DataFrame:
     """Row and column counts, missing and blank texts, distinct labels."""
     ncols = num_cols if num_cols is not None else len([c for c in df.columns if c != "row_id"])
     return df.agg(
-        F.count(F.lit(1)).alias("num_rows"),
+        _rows(df).alias("num_rows"),
         F.lit(ncols).cast("int").alias("num_cols"),
-        F.count_if(F.col("text").isNull()).alias("missing_text"),
-        F.count_if(F.col("label").isNull()).alias("missing_label"),
-        F.count_if(_blank(df)).alias("empty_after_strip"),
+        _rows(df, _missing(df)).alias("missing_text"),
+        _rows(df, F.col("label").isNull()).alias("missing_label"),
+        _rows(df, _blank(df)).alias("empty_after_strip"),
         F.count_distinct("label").alias("nunique_labels"),
     )
 
 
 def length_stats(df: DataFrame) -> DataFrame:
     """Token-count minimum, quartiles (linear interpolation), maximum, mean and population std."""
-    n = _ntok(df)
-    return (df.select(n.alias("n"))
-            .agg(F.min("n").alias("min"),
-                 F.percentile("n", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-                 F.max("n").alias("max"),
-                 F.avg("n").alias("mean"),
-                 F.stddev_pop("n").alias("std"))
+    counts = df.select(_ntok(df).cast("long").alias("n"), (F.col("n_rows") if "n_rows" in df.columns else F.lit(1)).alias("w"))
+    # Lengths are whole numbers, so these sums are exact.
+    squares = F.sum((F.col("n") * F.col("n") * F.col("w")).cast("decimal(38,0)"))
+    total, rows = F.sum((F.col("n") * F.col("w")).cast("decimal(38,0)")), F.sum("w")
+    variance = squares.cast("double") / rows - F.pow(total.cast("double") / rows, 2)
+    return (counts.agg(F.min("n").alias("min"),
+                       F.percentile("n", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("w")).alias("q"),
+                       F.max("n").alias("max"), (total.cast("double") / rows).alias("mean"),
+                       F.sqrt(F.greatest(F.lit(0.0), variance)).alias("std"))
             .select(F.col("min").cast("int").alias("min"),
                     F.col("q")[0].alias("p25"), F.col("q")[1].alias("median"),
                     F.col("q")[2].alias("p75"),
-                    F.col("max").cast("int").alias("max"),
-                    F.col("mean").cast("double").alias("mean"),
-                    F.col("std").cast("double").alias("std")))
+                    F.col("max").cast("int").alias("max"), "mean", "std"))
 
 
 def length_histogram(df: DataFrame, bins: int = 40) -> DataFrame:
@@ -91,13 +115,14 @@ def length_histogram(df: DataFrame, bins: int = 40) -> DataFrame:
     constant column spans lo - 0.5 to lo + 0.5 with every row in the middle
     bin.  Empty bins are listed with count 0.
     """
-    x = df.select(_ntok(df).cast("long").alias("x"), F.lit(1).alias("_one"))
+    weight = F.col("n_rows") if "n_rows" in df.columns else F.lit(1)
+    x = df.select(_ntok(df).cast("long").alias("x"), weight.alias("n_rows"), F.lit(1).alias("_one"))
     bounds = x.groupBy("_one").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     bucket = (F.when(F.col("hi") == F.col("lo"), F.lit(bins // 2))
               .otherwise(F.least(F.expr(f"(x - lo) * {bins} div (hi - lo)"), F.lit(bins - 1)))
               .cast("int"))
     counts = (x.join(F.broadcast(bounds), "_one")
-              .groupBy(bucket.alias("bin")).agg(F.count(F.lit(1)).alias("count")))
+              .groupBy(bucket.alias("bin")).agg(F.sum("n_rows").alias("count")))
     lo = F.col("lo").cast("double")
     hi = F.col("hi").cast("double")
     span_lo = F.when(hi == lo, lo - 0.5).otherwise(lo)
@@ -115,13 +140,13 @@ def length_histogram(df: DataFrame, bins: int = 40) -> DataFrame:
 def label_counts(df: DataFrame) -> DataFrame:
     """Rows per non-null label, largest first, ties by label."""
     return (df.where(F.col("label").isNotNull())
-            .groupBy("label").agg(F.count(F.lit(1)).alias("count"))
+            .groupBy("label").agg(_rows(df).alias("count"))
             .orderBy(F.desc("count"), "label"))
 
 
 def class_balance(df: DataFrame) -> DataFrame:
     """Share of labelled rows in the largest class (0.0 without labels)."""
-    counts = df.where(F.col("label").isNotNull()).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    counts = df.where(F.col("label").isNotNull()).groupBy("label").agg(_rows(df).alias("n"))
     return counts.agg(
         F.coalesce(F.try_divide(F.max("n").cast("double"), F.sum("n").cast("double")),
                    F.lit(0.0)).alias("majority_class_proportion"),
@@ -130,44 +155,45 @@ def class_balance(df: DataFrame) -> DataFrame:
     )
 
 
-def pair_counts(df: DataFrame) -> DataFrame:
-    """One row per distinct ``(text, label)`` with its rows and its text's rows.
+def repeated_texts(df: DataFrame) -> DataFrame:
+    """``digest, label, n_pair, n_text`` for every text on two or more rows.
 
-    Nulls form their own groups.  A text has at most as many rows here as
-    it has distinct labels, so the window over ``text`` stays small even for
-    a text that fills a third of the corpus.
+    Nulls form their own groups.  A text has at most as many rows here as it
+    has distinct labels, so the window over ``digest`` stays small even for a
+    text that fills a third of the corpus.
     """
-    pairs = df.groupBy("text", "label").agg(F.count(F.lit(1)).alias("n_pair"))
-    return pairs.withColumn("n_text", F.sum("n_pair").over(Window.partitionBy("text")))
+    pairs = df.select(_digest(df).alias("digest"), "label").groupBy("digest", "label").agg(F.count(F.lit(1)).alias("n_pair"))
+    return pairs.withColumn("n_text", F.sum("n_pair").over(Window.partitionBy("digest"))).where(F.col("n_text") > 1)
 
 
-def duplicate_counts(df: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def duplicate_counts(df: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Rows whose text repeats and rows whose ``(text, label)`` repeats, every member counted."""
-    pairs = pairs if pairs is not None else pair_counts(df)
-    return pairs.agg(
-        F.coalesce(F.sum(F.when(F.col("n_text") > 1, F.col("n_pair"))), F.lit(0))
-        .cast("long").alias("duplicate_text_rows"),
+    repeated = repeated if repeated is not None else repeated_texts(df)
+    return repeated.agg(
+        F.coalesce(F.sum("n_pair"), F.lit(0)).cast("long").alias("duplicate_text_rows"),
         F.coalesce(F.sum(F.when(F.col("n_pair") > 1, F.col("n_pair"))), F.lit(0))
         .cast("long").alias("duplicate_text_label_rows"),
     )
 
 
-def mark_duplicates(df: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """Add ``dup_text`` and ``dup_pair`` to every row; nulls equal each other."""
-    pairs = (pairs if pairs is not None else pair_counts(df)).select(F.col("text").alias("_t"), F.col("label").alias("_l"),
-                                   "n_pair", "n_text")
-    cond = df["text"].eqNullSafe(pairs["_t"]) & df["label"].eqNullSafe(pairs["_l"])
-    return (df.join(pairs, cond, "left")
-            .withColumn("dup_text", F.col("n_text") > 1)
-            .withColumn("dup_pair", F.col("n_pair") > 1)
-            .drop("_t", "_l", "n_pair", "n_text"))
+def mark_duplicates(df: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """Add ``dup_text`` and ``dup_pair`` to every row; nulls equal each other.
+
+    The repeated texts are broadcast when they are few, so the rows stay where
+    they are; otherwise adaptive execution splits the rows of a hot text.
+    """
+    repeated = bounded_broadcast((repeated if repeated is not None else repeated_texts(df)).select(
+        F.col("digest").alias("_digest"), F.col("label").alias("_label"), "n_pair"))
+    return (df.join(repeated, _digest(df).eqNullSafe(F.col("_digest")) & F.col("label").eqNullSafe(F.col("_label")), "left")
+            .withColumn("dup_text", F.col("n_pair").isNotNull())
+            .withColumn("dup_pair", F.coalesce(F.col("n_pair") > 1, F.lit(False)))
+            .drop("_digest", "_label", "n_pair"))
 
 
 def length_violations(df: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Rows strictly under the minimum and strictly over the maximum token count."""
     n = _ntok(df)
-    return df.agg(F.count_if(n < rules.min_tokens).cast("long").alias("too_short"),
-                  F.count_if(n > rules.max_tokens).cast("long").alias("too_long"))
+    return df.agg(_rows(df, n < rules.min_tokens).alias("too_short"), _rows(df, n > rules.max_tokens).alias("too_long"))
 
 
 def allowed_label_table(spark, allowed) -> DataFrame:
@@ -186,47 +212,47 @@ def unknown_labels(df: DataFrame, allowed) -> DataFrame:
                           .cast("int").alias("position"))
 
 
-def flag_bad_rows(df: DataFrame, rules: Rules = Rules(), pairs: DataFrame | None = None) -> DataFrame:
+def flag_bad_rows(df: DataFrame, rules: Rules = Rules(), repeated: DataFrame | None = None) -> DataFrame:
     """Add ``is_bad``: null or blank text, null label, too short, too long or repeated text.
 
     An unknown label alone does not flag a row.
     """
-    marked = mark_duplicates(df, pairs)
+    marked = mark_duplicates(df, repeated)
     n = _ntok(df)
-    bad = (F.col("text").isNull() | _blank(df) | F.col("label").isNull()
+    bad = (_missing(df) | _blank(df) | F.col("label").isNull()
            | (n < rules.min_tokens) | (n > rules.max_tokens) | F.col("dup_text"))
     return marked.withColumn("is_bad", bad).drop("dup_text", "dup_pair")
 
 
 def anomaly_sample(df: DataFrame, rules: Rules = Rules(), order_col: str = "row_id",
-                   pairs: DataFrame | None = None) -> DataFrame:
+                   repeated: DataFrame | None = None) -> DataFrame:
     """The first ``rules.sample_rows`` flagged rows in ``order_col`` order, all columns kept."""
-    flagged = flag_bad_rows(df, rules, pairs)
+    flagged = flag_bad_rows(df, rules, repeated)
     return (flagged.where("is_bad").drop("is_bad")
             .orderBy(order_col).limit(rules.sample_rows))
 
 
 def summary(df: DataFrame, allowed, rules: Rules = Rules(), num_cols: int | None = None,
-            pairs: DataFrame | None = None) -> DataFrame:
+            repeated: DataFrame | None = None, lengths: DataFrame | None = None) -> DataFrame:
     """The validation summary: counts, ordered anomaly codes and pass/fail status.
 
     One row: ``rows, cols, nunique_labels, anomalies, majority_class_proportion,
-    status``.  Built from a handful of one-row aggregates joined on a
-    constant key.
+    status``.  Built from a handful of one-row aggregates joined on a constant
+    key; ``lengths`` is the corpus's ``length_table`` where it is at hand.
     """
     ncols = num_cols if num_cols is not None else len([c for c in df.columns if c != "row_id"])
-    n = _ntok(df)
-    basics = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("text").isNull() | _blank(df)).alias("n_empty"),
-        F.count_if(F.col("label").isNull()).alias("n_missing_label"),
+    lengths = lengths if lengths is not None else length_table(df)
+    basics = lengths.agg(
+        _rows(lengths).alias("rows"),
+        _rows(lengths, F.col("missing") | F.col("blank")).alias("n_empty"),
+        _rows(lengths, F.col("label").isNull()).alias("n_missing_label"),
         F.count_distinct("label").alias("nunique_labels"),
-        F.count_if(n < rules.min_tokens).alias("too_short"),
-        F.count_if(n > rules.max_tokens).alias("too_long"),
+        _rows(lengths, F.col("n_tokens") < rules.min_tokens).alias("too_short"),
+        _rows(lengths, F.col("n_tokens") > rules.max_tokens).alias("too_long"),
     )
-    unknown = unknown_labels(df, allowed).agg(F.count(F.lit(1)).alias("n_unknown"))
-    dups = duplicate_counts(df, pairs)
-    balance = class_balance(df).select("majority_class_proportion")
+    unknown = unknown_labels(lengths, allowed).agg(F.count(F.lit(1)).alias("n_unknown"))
+    dups = duplicate_counts(df, repeated)
+    balance = class_balance(lengths).select("majority_class_proportion")
     joined = one_row_join(basics, unknown, dups, balance)
     codes = F.array_compact(F.array(
         F.when(F.col("n_empty") > 0, F.lit("empty_text")),

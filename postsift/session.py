@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,6 +104,12 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Da
     return F.broadcast(table) if size <= max_bytes else table
 
 
+def at_once(*jobs: Callable):
+    """Run independent Spark jobs side by side, so that small ones don't wait for each other."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [job.result() for job in [pool.submit(inheritable_thread_target(job)) for job in jobs]]
+
+
 def one_row_join(*frames: DataFrame) -> DataFrame:
     """Put several one-row aggregates side by side.
 
