@@ -26,6 +26,7 @@ import warnings
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -259,32 +260,23 @@ def fit_model(train: DataFrame, lexicon: DataFrame, params: TrainParams = TrainP
     fitted = train_svm(vectors, vocab_size + 1, weights, params.c_value, params)
 
     labels = sorted(fitted)
-    rows = []
-    for lab in labels:
-        w, b = fitted[lab][:2]
-        coef = [(int(i), float(w[i])) for i in np.flatnonzero(w)]
-        rows.append((lab, b, coef))
-    # Coefficients are model-sized.
-    fit_df = spark.createDataFrame(rows, "label string, intercept double, "
-                                         "coef array<struct<feature_id:int,weight:double>>")
-    long_coef = fit_df.select("label", F.explode("coef").alias("c")).select(
-        "label", F.col("c.feature_id").alias("feature_id"), F.col("c.weight").alias("weight"))
-    coefs = long_coef.where(F.col("feature_id") < vocab_size).select(
-        "label", F.col("feature_id").cast("int").alias("term_id"), "weight")
-    sent_coef = long_coef.where(F.col("feature_id") == vocab_size).select(
-        "label", F.col("weight").alias("sentiment_coef"))
-    classes = (fit_df.select("label", "intercept").join(sent_coef, "label", "left")
-               .select("label", "intercept",
-                       F.coalesce(F.col("sentiment_coef"), F.lit(0.0)).alias("sentiment_coef")))
+    used = [np.flatnonzero(fitted[lab][0]) for lab in labels]
+    # Coefficients are model-sized; the last one belongs to the sentiment.
+    long_coef = materialize(spark.createDataFrame(pa.table({
+        "label": pa.array(np.repeat(np.array(labels, object), [len(u) for u in used]), pa.string()),
+        "feature_id": np.concatenate(used).astype(np.int32),
+        "weight": np.concatenate([fitted[lab][0][u] for lab, u in zip(labels, used)])})))
+    coefs = long_coef.where(F.col("feature_id") < vocab_size).select("label", F.col("feature_id").alias("term_id"), "weight")
+    classes = spark.createDataFrame([(lab, fitted[lab][1], float(fitted[lab][0][vocab_size])) for lab in labels],
+                                    "label string, intercept double, sentiment_coef double")
     settings = spark.createDataFrame(
         [(params.analyzer, params.ngram_min, params.ngram_max, params.min_df,
           params.max_features if params.max_features is not None else -1,
           float(params.sentiment_weight), mean, std, float(params.c_value),
           _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))], SETTINGS_SCHEMA)
-    svm = fit_df.select("label", F.lit(-1).alias("feature_id"), F.col("intercept").alias("weight")) \
-        .unionByName(long_coef.select("label", F.col("feature_id").cast("int"), "weight"))
+    svm = classes.select("label", F.lit(-1).alias("feature_id"), F.col("intercept").alias("weight")).unionByName(long_coef)
     model = LinearModel(vocab=vocab.select("term_id", "term", "idf"),
-                        coefs=materialize(coefs), classes=materialize(classes),
+                        coefs=coefs, classes=classes,
                         settings=settings, lexicon=lexicon)
     fits = [(lab, steps, done) for lab, (_, _, steps, done) in sorted(fitted.items())]
     stopped = [lab for lab, _, converged in fits if not converged]
