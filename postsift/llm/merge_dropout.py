@@ -3,15 +3,16 @@
 Merges are taken from an agenda, best first.  For every occurrence of a piece
 of text a keyed hash decides which candidate merges are skipped, so the same
 seed always gives the same segmentation and other seeds give others.  Ids are
-computed once for each piece and each choice of skipped merges.
+computed once for each short piece and each choice of skipped merges.
 """
 
 from __future__ import annotations
 
 import heapq
 import os
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from postsift.llm.piece_table import PieceTable, in_order
 from postsift.llm.wordhash import hash_spans, mix, text_buffer
 
 DROPOUT = 0.1
+# Bytes from which on a piece is segmented anew each time it occurs.
+LONG_PIECE = 64
 _SPACE = "▁"
 
 
@@ -54,10 +57,17 @@ class MergeCodec:
         drawn = mix(occurrence + np.uint64((number + 1) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)) >> np.uint64(11)
         return (np.log((drawn + 0.5) / 2.0 ** 53) / np.log1p(-self.dropout)).astype(np.int64)
 
-    def segment(self, text: str, skipped: tuple[int, ...] = ()) -> tuple[int, list[int]]:
+    def _skips(self, occurrence: np.ndarray) -> Iterator[int]:
+        """The candidate merges that one occurrence leaves out, in ascending order without end."""
+        at = -1
+        for number in count():
+            at += 1 + int(self._next_skip(occurrence, number)[0])
+            yield at
+
+    def segment(self, text: str, skipped: Iterable[int] = ()) -> tuple[int, list[int]]:
         """Number of candidate merges, and ids, of one piece of text in which blanks stand only at the beginning.
 
-        ``skipped`` has the candidates to leave out, numbered in the order in which they come up.
+        ``skipped`` has the candidates to leave out in ascending order, numbered as they come up.
         """
         # A space mark in the text itself is kept apart from blanks and written as bytes.
         part = [_SPACE if c == " " else "" if c == _SPACE else c for c in text]
@@ -74,12 +84,15 @@ class MergeCodec:
         for k in range(len(part) - 1):
             propose(k, k + 1)
         alive, tried = [True] * len(part), 0
+        skips = iter(skipped)
+        skip = next(skips, -1)
         while agenda:
             _, left, right, merged = heapq.heappop(agenda)
             if not (alive[left] and alive[right]) or after[left] != right or part[left] + part[right] != merged:
                 continue
             tried += 1
-            if tried - 1 in skipped:
+            if tried - 1 == skip:
+                skip = next(skips, -1)
                 continue
             part[left], alive[right], after[left] = merged, False, after[right]
             if after[right] < len(part):
@@ -115,8 +128,17 @@ class MergeCodec:
         np.add.at(whole, row, hashes)
         place = (start - offsets[row]).astype(np.uint64)
         occurrence = mix(whole[row] + mix(place + np.uint64(self.seed)))
-        active, key, skips = np.arange(len(start)), hashes, np.zeros((len(start), 0), np.int64)
         runs, sizes, run_of, known = [], [], np.zeros(len(start), np.int64), 0
+        long = (end - start > LONG_PIECE) & (self.dropout > 0)
+        # Long pieces seldom repeat and leave out many merges, all in one go.
+        for at in np.flatnonzero(long):
+            _, ids = self.segment(raw[start[at]:end[at]].decode(), self._skips(occurrence[at:at + 1]))
+            runs.append(np.array(ids, np.uint32))
+            sizes.append(np.array([len(ids)]))
+            run_of[at] = known
+            known += 1
+        active = np.flatnonzero(~long)
+        key, skips = hashes[active], np.zeros((len(active), 0), np.int64)
         while len(active):
             def segment_new(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                 at = active[new]

@@ -20,7 +20,6 @@ SPACE = r"[ \t-\r]+"
 MARGINS = {"symbol_share": 0.1, "dup_line_share": 0.3, "repeat_share": 0.2, "word_length": 3.0}
 FENCE = 3.0
 LEAST_DOCUMENTS = 100
-_PLACE_BITS = 24
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -31,24 +30,21 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Words in three-word windows that occur twice or more.
 
-    Windows are sorted by hash with their place in the low bits, so repeated
-    ones are neighbours; the words themselves decide.
+    Windows are sorted by hash and place, so repeated ones are neighbours; the
+    words themselves decide.
     """
     def same(i: Column, j: Column) -> Column:
-        return (F.shiftright(i, _PLACE_BITS) == F.shiftright(j, _PLACE_BITS)) & _let(
-            F.struct(place(i).alias("i"), place(j).alias("j")),
+        return (i["hash"] == j["hash"]) & _let(
+            F.struct(i["place"].alias("i"), j["place"].alias("j")),
             lambda p: (F.get(words, p["i"]) == F.get(words, p["j"])) & (F.get(words, p["i"] + 1) == F.get(words, p["j"] + 1))
             & (F.get(words, p["i"] + 2) == F.get(words, p["j"] + 2)))
 
-    def place(key: Column) -> Column:
-        return key.bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).cast("int")
-
-    keys = F.sort_array(F.transform(F.slice(words, F.lit(1), F.size(words) - 2), lambda w, i: F.shiftleft(
-        F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)), _PLACE_BITS).bitwiseOR(i.cast("long"))))
+    keys = F.sort_array(F.transform(F.slice(words, F.lit(1), F.size(words) - 2), lambda w, i: F.struct(
+        F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("place"))))
     repeated = _let(keys, lambda s: F.filter(s, lambda key, k: F.coalesce(same(key, F.get(s, k - 1)), F.lit(False))
                                              | F.coalesce(same(key, F.get(s, k + 1)), F.lit(False))))
     covered = F.aggregate(
-        F.sort_array(F.transform(repeated, place)), F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")),
+        F.sort_array(F.transform(repeated, lambda key: key["place"])), F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")),
         lambda a, p: F.struct((p + 3).alias("end"), (a["n"] + p + 3 - F.greatest(p, a["end"])).alias("n")), lambda a: a["n"])
     return F.when(F.size(words) >= 4, covered).otherwise(0)
 

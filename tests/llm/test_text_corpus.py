@@ -126,6 +126,22 @@ def test_merges_are_dropped_for_each_occurrence():
     assert abs(whole - drawn.count(plain) / len(drawn)) < 0.04
 
 
+def test_long_words_are_segmented_in_one_pass():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    codec = merge_dropout.MergeCodec(file, 0.1, seed=3)
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdeinorst", k=n)) for n in (65, 300, 100_000)]
+    ids, sizes = codec.encode(pa.array(words))
+    edge = [0, *sizes.cumsum().tolist()]
+    assert [codec.decode(ids[a:b].tolist()) for a, b in zip(edge, edge[1:])] == words
+    # Pieces that are kept between occurrences come out the same.
+    merge_dropout.LONG_PIECE, old = 1 << 30, merge_dropout.LONG_PIECE
+    try:
+        assert merge_dropout.MergeCodec(file, 0.1, seed=3).encode(pa.array(words[:2]))[0].tolist() == ids[:edge[2]].tolist()
+    finally:
+        merge_dropout.LONG_PIECE = old
+
+
 def test_secrets_are_found_and_masked(docs):
     rows = {r.doc_id: r for r in secrets.secret_report(docs).collect()}
     assert rows[10].n_assign == 1 and rows[4].spans == "" and rows[1].n_hex == 0
@@ -162,6 +178,17 @@ def test_quality_measures_and_verdicts(docs):
     assert rows[1].kept and rows[12].kept and rows[12].n_repeat_words == 0 and rows[4].base_failed
 
 
+def test_repeated_words_match_plain_python(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices("abcd", k=rng.choice([0, 2, 3, 4, 30, 80]))) for _ in range(60)]
+    found = quality_rules.quality_report(spark.createDataFrame(
+        [(k, t, "en", "a") for k, t in enumerate(texts)], "doc_id bigint, text string, lang string, source string"))
+    for row in found.collect():
+        words = texts[row.doc_id].split()
+        windows = [tuple(words[k:k + 3]) for k in range(len(words) - 2)]
+        assert row.n_repeat_words == len({k + j for k, w in enumerate(windows) if windows.count(w) > 1 for j in range(3)})
+
+
 def test_personal_data_is_found_and_generalized(docs):
     rows = {r.doc_id: r for r in personal_data.personal_data_report(docs).collect()}
     assert (rows[10].n_email, rows[10].n_card, rows[10].n_phone, rows[10].n_ip) == (1, 1, 1, 0)
