@@ -145,7 +145,8 @@ def sentiment_score(df: DataFrame, lexicon: DataFrame, key_cols, text_col: str =
     """Lexicon-based compound sentiment per document: ``keys..., compound``.
 
     Text is split on white space, one-character tokens are dropped and
-    non-alphanumeric characters are stripped from token ends.  Each token
+    non-alphanumeric characters are stripped from token ends, unless fewer than
+    two characters would remain: emoticons such as ':)' stay.  Each token
     found (lower-cased) in the lexicon contributes its valence, adjusted by:
     all-caps emphasis when the text mixes all-caps and other words;
     boosters and dampeners among the three preceding words (scaled 1, 0.95,
@@ -164,8 +165,9 @@ def sentiment_score(df: DataFrame, lexicon: DataFrame, key_cols, text_col: str =
         df = colocate(df.select(*keys, text_col), keys)
     text = F.coalesce(F.col(text_col), F.lit(""))
     tokens = F.filter(whitespace_tokens(text), lambda t: F.char_length(t) > 1)
-    words = F.transform(tokens, lambda t: F.regexp_replace(
-        t, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
+    stripped = F.transform(tokens, lambda t: F.struct(t.alias("whole"), F.regexp_replace(
+        t, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "").alias("core")))
+    words = F.transform(stripped, lambda t: F.when(F.char_length(t["core"]) < 2, t["whole"]).otherwise(t["core"]))
     per_doc = df.select(
         *keys,
         words.alias("_w"),

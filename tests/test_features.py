@@ -50,7 +50,7 @@ def test_vocabulary_ignores_documents_not_given(spark):
 
 
 # A made-up three-word lexicon for the tests.
-LEXICON = [("good", 2.0), ("bad", -2.0), ("great", 3.1)]
+LEXICON = [("good", 2.0), ("bad", -2.0), ("great", 3.1), (":)", 2.2)]
 
 
 @pytest.mark.parametrize("text,compound", [
@@ -68,6 +68,7 @@ LEXICON = [("good", 2.0), ("bad", -2.0), ("great", 3.1)]
     ("good????", round(2.96 / math.sqrt(2.96 ** 2 + 15), 4)),
     ("slightly bad", round(-1.707 / math.sqrt(1.707 ** 2 + 15), 4)),
     ("good, bad.", 0.0),
+    ("the table :)", round(2.2 / math.sqrt(2.2 ** 2 + 15), 4)),
 ])
 def test_sentiment_rules(spark, text, compound):
     lex = spark.createDataFrame(LEXICON, "token string, valence double")
