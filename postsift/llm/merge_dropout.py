@@ -25,7 +25,7 @@ from postsift.llm.wordhash import hash_spans, mix, text_buffer
 
 DROPOUT = 0.1
 # Bytes from which on a piece is segmented anew each time it occurs.
-LONG_PIECE = 64
+LONG_PIECE = 256
 _SPACE = "▁"
 
 
