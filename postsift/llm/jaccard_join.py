@@ -3,16 +3,17 @@
 Texts that share nothing lie at distance one from each other, so a pivot can
 only tell apart documents in its neighbourhood.  The join therefore starts
 from regions that cannot separate a linked pair (``region_keys``).  Each region
-takes a pivot, and a member within the radius of it belongs to the pivot's
-component.  The others go on to smaller regions, by their differences to the
-pivot, together with the members that the triangle inequality leaves within
-reach; what meets there is compared itself.
+takes pivots, and members linked to one belong to its component.  What is still
+divided goes on, with more pivots, without pairs that are decided: those of a
+former pivot, those inside one component, and those that the distance of their
+parities, a lower bound of their own, keeps apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,14 @@ from pyspark.sql import functions as F
 from postsift.llm.batches import ROW, map_texts
 from postsift.llm.components import connected_components
 from postsift.llm.wordhash import NON_SPACE, combine, find_words, mix
-from postsift.session import materialize
+from postsift.session import bounded_broadcast, materialize
 
 SIZE_STEP = 1.5
-# 64-bit words of the parity bits that stand for a set.
-PARITY_WORDS = 4
+# 64-bit words of the parity bits that stand for a set, and of their short form.
+PARITY_WORDS = 32
+SHORT_WORDS = 4
+# Largest list of pairs, as JSON text, that is broadcast to fetch their sets.
+PAIR_BYTES = 8 << 20
 # Standard deviations of the number of empty blocks to allow for.
 EMPTY_MARGIN = 1.0
 
@@ -62,17 +66,17 @@ def region_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
     Sets of a size class are cut into blocks by hash range, more blocks than
     two linked sets of that class can have differences, so one block is the
-    same in both.  A set near the upper end of its class also enters the next
-    one.  There are spare blocks for those that stay empty by chance.  Sets with
-    more empty ones add keys of single shingles, as their common blocks might
-    all be empty.
+    same in both.  A set also enters the higher classes in which the threshold
+    lets it have partners.  There are spare blocks for those that stay empty by
+    chance.  Sets with more empty ones add keys of single shingles, as their
+    common blocks might all be empty.
     """
     n, keys = len(shingles), []
     level = int(np.floor(np.log(max(n, 1)) / np.log(SIZE_STEP) + 1e-9))
-    for step in (level, level + 1):
+    for step in count(level):
         low, high = SIZE_STEP ** step, SIZE_STEP ** (step + 1)
         if n < low * percent / 100 - 1:
-            continue
+            break
         # |A| + |B| = union + intersection, with intersection >= percent % of the union.
         differences = int(2 * high / (100 + percent) * (100 - percent) + 1e-9)
         if not differences or not n:
@@ -93,13 +97,17 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
+def _names(sets: list[np.ndarray]) -> pa.Array:
+    """A hash of every whole set."""
+    return pa.array(mix(np.array([np.add.reduce(mix(s)) + np.uint64(len(s)) for s in sets], np.uint64)).view(np.int64))
+
+
 def _describe(size: int, percent: int | None = None) -> Callable:
     """Size and name of every set, and its regions if ``percent`` is given."""
     def start():
         def compute(texts: pa.Array) -> list[pa.Array]:
             sets = shingle_sets(texts, size)
-            name = np.array([np.add.reduce(mix(s)) + np.uint64(len(s)) for s in sets], np.uint64)
-            described = [pa.array([len(s) for s in sets], pa.int64()), pa.array(mix(name).view(np.int64))]
+            described = [pa.array([len(s) for s in sets], pa.int64()), _names(sets)]
             return described if percent is None else [*described, _lists([region_keys(s, percent) for s in sets])]
 
         return compute
@@ -108,7 +116,7 @@ def _describe(size: int, percent: int | None = None) -> Callable:
 
 
 def parity(shingles: np.ndarray) -> np.ndarray:
-    """For each of 256 groups of shingles, whether the set holds an odd number of them.
+    """For each of 2,048 groups of shingles, whether the set holds an odd number of them.
 
     Two sets differ in at least as many shingles as their parities differ in bits.
     """
@@ -119,84 +127,98 @@ def parity(shingles: np.ndarray) -> np.ndarray:
 def _shingles(size: int) -> Callable:
     def compute(texts: pa.Array) -> list[pa.Array]:
         sets = shingle_sets(texts, size)
-        return [_lists(sets), _lists([parity(s) for s in sets])]
+        return [_names(sets), _lists(sets), _lists([parity(s) for s in sets])]
 
     return lambda: compute
 
 
-def _cells(members: DataFrame) -> DataFrame:
-    """(name, pivot): the pivot regions every set belongs to.
+def _merge_equal_regions(members: DataFrame) -> DataFrame:
+    """One region (region, name, n) of those that hold the same ``n`` sets."""
+    drawn = members.groupBy("region").agg(F.count("*").alias("n"), F.min("name").alias("low"), F.bit_xor(
+        F.xxhash64("name")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "name")).alias("y"))
+    kept = drawn.groupBy("n", "low", "x", "y").agg(F.min("region").alias("region")).select("region", "n")
+    return members.select("region", "name").join(kept, "region")
+
+
+def _nearest_hubs(members: DataFrame) -> DataFrame:
+    """(a, b): every set with a first pivot.
 
-    A set's own pivot is the one among all sets that share a region with it
-    which meets the most others; in a group of edited copies that is the text
-    they come from.  A set also enters the cells of the sets it shares a
-    region with, so both sides of a cell's border meet.
+    The pivot is the one among all sets that share a region with it which
+    meets the most others; in a group of edited copies that is the text they
+    come from.
     """
     weight = members.groupBy("name").agg(F.sum("n").alias("weight"))
     weighed = members.select("region", "name").join(weight, "name")
     best = weighed.groupBy("region").agg(F.max(F.struct("weight", "name")).alias("best"))
-    joined = weighed.select("region", "name").join(best, "region")
-    own = joined.groupBy("name").agg(F.max("best")["name"].alias("pivot"))
-    here = joined.select("region", "name").join(own, "name")
-    pivots = here.select("region", "pivot").distinct()
-    return here.select("region", "name").join(pivots, "region").select("name", "pivot").distinct()
-
-
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Sizes of both sets and the shingles of only one of them, those of ``a`` first."""
-    left = sets.select(F.col("name").alias("a"), F.col("shingles").alias("_a"), "parity")
-    right = sets.select(F.col("name").alias("b"), F.col("shingles").alias("_b"))
-    return pairs.join(left, "a").join(right, "b").select(
-        "a", "b", "parity", F.size("_a").alias("n_a"), F.size("_b").alias("n_b"),
-        F.concat(F.array_except("_a", "_b"), F.array_except("_b", "_a")).alias("apart"))
-
-
-def _linked(percent: int) -> Column:
-    twice_common = F.col("n_a") + F.col("n_b") - F.size("apart")
-    return F.lit(100) * twice_common >= F.lit(percent) * (twice_common + F.lit(2) * F.size("apart"))
-
-
-def _around_pivots(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compare every set with its pivots: (a, b, n_a, parity, linked, apart, first)."""
-    linked, apart = _linked(percent), F.size("apart")
-    # Linked sets differ in at most this many shingles.
-    most = F.floor(F.col("n_a") * (100 - percent) / percent)
-    shared = F.when(linked, F.ceil((apart + F.col("n_b") * (100 - percent) / 100 - most) / 2 - 1e-6)).otherwise(
-        apart - most)
-    pairs = cells.where("name <> pivot").select(F.col("name").alias("a"), F.col("pivot").alias("b"))
-    return materialize(_compare(pairs, sets).select(
-        "a", "b", "n_a", "parity", linked.alias("linked"), "apart",
-        F.greatest(F.lit(0), apart - F.greatest(F.lit(1), shared) + 1).cast("int").alias("first")))
-
-
-def _open_pairs(around: DataFrame, percent: int) -> DataFrame:
-    """Pairs that a cell leaves open: (a, b).
-
-    Take a set u that is not linked to its pivot c.  If another set x differs
-    from c in other shingles than u does, x is no closer to u than c is.  So u
-    can only link to sets that share some of its differences to c.  By the
-    triangle inequality they must share so many that one lies among the
-    ``first`` rarest of both.  Pairs whose parities differ in more bits than
-    linked sets can have differences are left out.
+    own = weighed.join(best, "region").groupBy("name").agg(F.max("best")["name"].alias("b"))
+    return own.where("name <> b").select(F.least("name", "b").alias("a"), F.greatest("name", "b").alias("b")).distinct()
+
+
+def _within_reach(bits: Column, percent: int) -> Column:
+    """Whether ``x`` and ``y`` can be linked, given the number of bits in which their parities differ.
+
+    Parities lie no further apart than the sets themselves, and linked sets
+    of these sizes differ in a limited number of shingles.
+    """
+    apart = F.greatest(bits, F.abs(F.col("x.size") - F.col("y.size")))
+    return apart * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)
+
+
+def _linked(pairs: DataFrame, facts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose sets are similar enough."""
+    differing = F.zip_with("x.parity", "y.parity", lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    bits = F.aggregate(differing, F.lit(0), lambda total, n: total + n)
+    near = pairs.alias("p").join(facts.alias("x"), F.col("p.a") == F.col("x.name")).join(
+        facts.alias("y"), F.col("p.b") == F.col("y.name")).where(_within_reach(bits, percent))
+    sides = bounded_broadcast(near.select("a", "b", F.explode(F.array("a", "b")).alias("name")), PAIR_BYTES)
+    both = sets.select("name", "shingles").join(sides, "name").groupBy("a", "b").agg(F.collect_set("shingles").alias("s"))
+    common = F.size(F.array_intersect(F.col("s")[0], F.col("s")[1]))
+    union = F.size(F.col("s")[0]) + F.size(F.col("s")[1]) - common
+    return materialize(both.where(common * F.lit(100) >= union * F.lit(percent)).select("a", "b"))
+
+
+def _join_components(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """(name, root) after the components at both ends of every link have become one."""
+    if links.isEmpty():
+        return roots
+    ends = links.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b").select(
+        F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    merged = connected_components(ends).toDF("root", "new_root")
+    return materialize(roots.join(merged, "root", "left").select("name", F.coalesce("new_root", "root").alias("root")))
+
+
+def _link_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(name, root): the component of every set that shares a region.
+
+    Each round takes pivots in every region and compares them with the members
+    of other components.  Then all pairs of a pivot are decided, so it leaves
+    the region, and a region whose members are all in one component is done.
+    The others go on with four times as many pivots, until none is left.
     """
-    lost = around.where("not linked").select("b").distinct()
-    apart = around.join(lost, "b", "left_semi").select("a", "b", "linked", "first", F.explode("apart").alias("key"))
-    common = apart.groupBy("b", "key").agg(F.count("*").alias("n")).where("n > 1")
-    ranked = apart.join(common, ["b", "key"]).groupBy("a", "b").agg(
-        F.array_sort(F.collect_list(F.struct("n", "key"))).alias("keys"), F.count("*").alias("n_common"))
-    # Differences that no other member has come first and need no partner.
-    alone = F.size("apart") - F.col("n_common")
-    words = [F.col("parity")[k].alias(f"p{k}") for k in range(PARITY_WORDS)]
-    keyed = around.join(ranked, ["a", "b"]).select(
-        "a", "b", "linked", "n_a", *words,
-        F.explode(F.slice("keys", F.lit(1), F.greatest(F.lit(0), F.col("first") - alone).cast("int"))["key"]).alias("key"))
-    keyed = keyed.withColumn("region", F.xxhash64("b", "key")).drop("b", "key")
-    near, far = keyed.alias("x"), keyed.where("not linked").alias("y")
-    bits = sum((F.bit_count(F.col(f"x.p{k}").bitwiseXOR(F.col(f"y.p{k}"))) for k in range(PARITY_WORDS)), F.lit(0))
-    close = bits * (100 + percent) <= (F.col("x.n_a") + F.col("y.n_a")) * (100 - percent)
-    once = F.expr("x.a < y.a or (x.linked and x.a > y.a)")
-    return near.join(far, (F.col("x.region") == F.col("y.region")) & once & close).select(
-        F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
+    facts = materialize(sets.select("name", F.size("shingles").alias("size"), "parity").distinct())
+    # Parities of fewer groups follow from those of more.
+    words = [reduce(Column.bitwiseXOR, [F.col("parity")[i] for i in range(k, PARITY_WORDS, SHORT_WORDS)]).alias(f"p{k}")
+             for k in range(SHORT_WORDS)]
+    short = materialize(facts.select("name", "size", *words))
+    bits = sum((F.bit_count(F.col(f"x.p{k}").bitwiseXOR(F.col(f"y.p{k}"))) for k in range(SHORT_WORDS)), F.lit(0))
+    roots = _join_components(facts.select("name", F.col("name").alias("root")), _linked(
+        _nearest_hubs(members), facts, sets, percent))
+    left, pivots = members.select("region", "name"), 4
+    while True:
+        rooted = left.join(roots, "name")
+        divided = rooted.groupBy("region").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max(
+            "root").alias("high")).where("low <> high").select("region", "n")
+        is_pivot = F.pmod(F.xxhash64(F.lit(pivots), "name"), F.col("n")) < pivots
+        left = materialize(rooted.join(divided, "region").select("region", "name", "root", is_pivot.alias("pivot")))
+        if left.isEmpty():
+            return roots
+        known = left.join(short, "name")
+        once = F.expr("x.root <> y.root and (not x.pivot or x.name < y.name)")
+        pairs = known.alias("x").join(known.where("pivot").alias("y"), (F.col("x.region") == F.col("y.region")) & once
+                                      & _within_reach(bits, percent)).select(
+            F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b")).distinct()
+        roots = _join_components(roots, _linked(pairs, facts, sets, percent))
+        left, pivots = left.where("not pivot").select("region", "name"), pivots * 4
 
 
 def similarity_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 3,
@@ -207,8 +229,12 @@ def similarity_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     reachable by links.  Words are split at ASCII white space, A-Z are
     lower-cased, and a text of fewer than ``size`` words is one shingle.  Null
     and blank texts have no shingles and link with nothing; equal texts link.
-    Rows that repeat an id are returned as often as they come.
+    Rows that repeat an id are returned as often as they come, each with the
+    component of its own text.  Null ids are never the smallest.  The time
+    grows in proportion to the length of a text.
     """
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be over 0 and at most 100, not {percent}")
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     described = materialize(map_texts(keyed, "text", "n_shingles bigint, name bigint", _describe(size), ["doc_id"]).select(
         f"{ROW}.doc_id", "n_shingles", "name"))
@@ -219,17 +245,17 @@ def similarity_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     # The keys outweigh the texts, so they are made here and stored nowhere else.
     inside = map_texts(keyed, "text", "n_shingles bigint, name bigint, regions array<bigint>", _describe(size, percent),
                        ["doc_id"]).select("name", F.explode("regions").alias("region")).repartition("region")
-    shared = inside.groupBy("region").agg(F.min("name").alias("low"), F.max("name").alias("high"),
-                                          F.count("*").alias("n")).where("low <> high").select("region", "n")
-    members = materialize(inside.join(shared, "region").distinct())
+    shared = inside.groupBy("region").agg(F.min("name").alias("low"), F.max("name").alias("high")).where(
+        "low <> high").select("region")
+    members = materialize(_merge_equal_regions(materialize(inside.join(shared, "region").distinct())))
     points = members.select("name").distinct().join(firsts, "name")
-    texts = keyed.join(points.select(F.col("first_id").alias("doc_id"), "name"), "doc_id").dropDuplicates(["name"])
-    sets = materialize(map_texts(texts, "text", "shingles array<bigint>, parity array<bigint>", _shingles(size),
-                                 ["name"]).select(f"{ROW}.name", "shingles", "parity"))
-    around = _around_pivots(_cells(members), sets, percent)
-    between = _compare(_open_pairs(around, percent), sets).where(_linked(percent)).select("a", "b")
-    roots = connected_components(around.where("linked").select("a", "b").union(between))
-    named = firsts.join(roots.withColumnRenamed("node", "name"), "name", "left").select(
+    # An id may have several texts; only those of the set itself count.
+    texts = keyed.join(points.select(F.col("first_id").alias("doc_id"), "name"), "doc_id").withColumn(
+        "version", F.xxhash64("text")).dropDuplicates(["doc_id", "name", "version"])
+    sets = materialize(map_texts(texts, "text", "found bigint, shingles array<bigint>, parity array<bigint>", _shingles(
+        size), ["name"]).where(f"found = {ROW}.name").select(f"{ROW}.name", "shingles", "parity"))
+    roots = _link_regions(members, sets, percent)
+    named = firsts.join(roots, "name", "left").select(
         "name", "first_id", F.coalesce("root", "name").alias("root"))
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     found = named.join(smallest, "root").select("name", "component_id")

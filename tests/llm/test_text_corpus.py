@@ -62,7 +62,7 @@ def test_decontamination_marks_words_and_removes_documents(spark, docs):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {4, 5, 6, 9, 10, 11, 12}
 
 
-@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80), (2, 50)])
 def test_jaccard_components_match_all_pairs(spark, docs, size, percent):
     rows = [(k, " ".join(w if random.Random(k * 999 + i).random() > k % 5 / 150 else f"x{k}" for i, w in enumerate(
         _prose(k // 20, 90).split()))) for k in range(100, 260)]
