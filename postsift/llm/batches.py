@@ -33,7 +33,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
 
 def map_texts(df: DataFrame, text: str, columns: str,
               work: Callable[[], Callable[[pa.Array], list[pa.Array]]],
-              keep: list[str] | None = None) -> DataFrame:
+              keep: list[str] | None = None, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Add columns computed from a text column, a bounded slice of texts at a time.
 
     ``work()`` is called once per task and returns a function from an array of
@@ -53,7 +53,7 @@ def map_texts(df: DataFrame, text: str, columns: str,
         compute = work()
         for batch in batches:
             texts = batch.column(0).field(at) if inside else batch.column(1)
-            for offset, length in slices(texts):
+            for offset, length in slices(texts, slice_bytes):
                 added = compute(texts.slice(offset, length))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(offset, length), *added], names=schema.names)

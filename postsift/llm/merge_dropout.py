@@ -27,6 +27,10 @@ DROPOUT = 0.1
 # Bytes from which on a piece is segmented anew each time it occurs.
 LONG_PIECE = 256
 _SPACE = "▁"
+# Stands for a space mark in the text itself; no text and no piece of a model can hold it.
+_MARK = "\ud800"
+# Bytes of text encoded at a time; new pieces take many times their length while they are segmented.
+SLICE_BYTES = 4 << 20
 
 
 class MergeCodec:
@@ -99,14 +103,42 @@ class MergeCodec:
                 before[after[right]] = left
             propose(before[left], left)
             propose(left, after[left])
+        return tried, self._ids(piece for k, piece in enumerate(part) if alive[k])
+
+    def segment_short(self, text: str, skipped: Iterable[int] = ()) -> tuple[int, list[int]]:
+        """The same as ``segment``, faster for words and slow for very long pieces.
+
+        The few neighbours are kept in a list and searched for the best merge.
+        """
+        part = [_SPACE if c == " " else _MARK if c == _SPACE else c for c in text]
+        score, never, tried = self.score.get, float("inf"), 0
+        ranks = [score(a + b, never) for a, b in zip(part, part[1:])]
+        skips = iter(skipped)
+        skip = next(skips, -1)
+        while ranks and (best := min(ranks)) < never:
+            k = ranks.index(best)
+            tried += 1
+            if tried - 1 == skip:
+                skip = next(skips, -1)
+                ranks[k] = never
+                continue
+            merged = part[k] = part[k] + part.pop(k + 1)
+            del ranks[k]
+            if k:
+                ranks[k - 1] = score(part[k - 1] + merged, never)
+            if k < len(ranks):
+                ranks[k] = score(merged + part[k + 1], never)
+        return tried, self._ids(part)
+
+    def _ids(self, pieces: Iterable[str]) -> list[int]:
+        """Ids of the pieces; those that the model lacks are written as bytes."""
         ids = []
-        for k, piece in enumerate(part):
-            if alive[k]:
-                if piece in self.id:
-                    ids.append(self.id[piece])
-                else:
-                    ids += [self.bytes_id[b] for b in (piece or _SPACE).encode()]
-        return tried, ids
+        for piece in pieces:
+            if piece in self.id:
+                ids.append(self.id[piece])
+            else:
+                ids += [self.bytes_id[b] for b in (_SPACE if piece in ("", _MARK) else piece).encode()]
+        return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the number of ids of each text."""
@@ -142,7 +174,7 @@ class MergeCodec:
         while len(active):
             def segment_new(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                 at = active[new]
-                found = [self.segment(raw[a:b].decode(), tuple(left_out))
+                found = [(self.segment if b - a > LONG_PIECE else self.segment_short)(raw[a:b].decode(), left_out)
                          for a, b, left_out in zip(start[at].tolist(), end[at].tolist(), skips[new].tolist())]
                 return (np.fromiter(chain.from_iterable((tried, *ids) for tried, ids in found), np.uint32),
                         np.array([len(ids) + 1 for _, ids in found], np.int64))
@@ -189,14 +221,13 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text", dropo
         def compute(texts: pa.Array) -> list[pa.Array]:
             ids, size = codec.encode(texts)
             offsets = np.concatenate(([0], np.cumsum(size)))
-            listed = ids.tolist()
-            same = [codec.decode(listed[a:b]) == (t or "") for a, b, t in zip(offsets[:-1], offsets[1:], texts.to_pylist())]
+            same = [codec.decode(ids[a:b].tolist()) == (t or "") for a, b, t in zip(offsets[:-1], offsets[1:], texts.to_pylist())]
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
             return [lists, pa.array(same, pa.bool_())]
 
         return compute
 
-    return map_texts(docs, text, "ids array<int>, lossless boolean", start, keep)
+    return map_texts(docs, text, "ids array<int>, lossless boolean", start, keep, SLICE_BYTES)
 
 
 def encoding_query(spark: SparkSession, sf_dir: str) -> DataFrame:
