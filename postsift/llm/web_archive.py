@@ -26,7 +26,9 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def _record_id(page_id: Column) -> Column:
-    digest = F.md5(F.concat(F.lit("page:"), page_id.cast("string")))
+    """The record id of a page; pages without an id are named by their payload and address."""
+    unnamed = F.concat_ws(":", F.lit("payload"), "sha256", "url")
+    digest = F.md5(F.coalesce(F.concat(F.lit("page:"), page_id.cast("string")), unnamed))
     pieces = [F.substring(digest, at, size) for at, size in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *pieces), F.lit(">"))
 
@@ -39,6 +41,7 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     with the smallest id is the response and the others are revisits of it;
     smaller payloads are all responses.  A null page has an empty payload.
     Rows that repeat an id are records of their own and of the same type.
+    Pages without an id are kept as responses.
     """
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).cast("string").alias("url"),
                         F.coalesce(F.encode(F.col(html), "UTF-8"), F.lit(b"")).alias("payload"))
@@ -47,9 +50,13 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     first = keyed.groupBy("sha256").agg(F.min("page_id").alias("first_id"))
     # The payload comes from the first page alone, so equal payloads are never moved or compared.
     # Rows that repeat an id already lie together after the join.
-    rows.join(first, rows["page_id"] == first["first_id"]).where(F.sha2("payload", 256) == F.col("sha256")).dropDuplicates(
-        ["first_id", "sha256"]).select("sha256", "payload").write.parquet(f"{path}/payloads")
-    revisit = (F.col("n_bytes") >= least_bytes) & (F.col("page_id") > F.col("first_id"))
+    named = rows.join(first, rows["page_id"] == first["first_id"]).where(
+        F.sha2("payload", 256) == F.col("sha256")).dropDuplicates(["first_id", "sha256"]).select("sha256", "payload")
+    # Payloads that only pages without an id have.
+    unnamed = rows.where("page_id is null").select(F.sha2("payload", 256).alias("sha256"), "payload").join(
+        first.where("first_id is null"), "sha256", "left_semi").dropDuplicates(["sha256"])
+    named.union(unnamed).write.parquet(f"{path}/payloads")
+    revisit = F.coalesce((F.col("n_bytes") >= least_bytes) & (F.col("page_id") > F.col("first_id")), F.lit(False))
     date = F.lit(captured_at) if captured_at else F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     block = F.lit(len(HTTP_HEAD)) + F.when(revisit, 0).otherwise(F.col("n_bytes"))

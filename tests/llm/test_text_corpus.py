@@ -172,6 +172,15 @@ def test_archive_restores_records(spark, tmp_path):
     assert record[1].startswith(b"WARC/1.1\r\n") and record[1].endswith("<p>é</p>\r\n\r\n".encode())
 
 
+def test_archive_keeps_pages_without_an_id(spark, tmp_path):
+    pages = spark.createDataFrame([(None, "u", "own"), (None, None, "own"), (None, "u", "both"), (4, "u", "both"), (7, "u", "both")],
+                                  "page_id bigint, url string, html string")
+    rows = web_archive.archive_report(pages, str(tmp_path)).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to or 0) for r in rows) == [
+        (0, 3, "response", 0), (0, 3, "response", 0), (0, 4, "response", 0), (4, 4, "response", 0), (7, 4, "revisit", 4)]
+    assert all(r.record is not None for r in web_archive.read_records(spark, str(tmp_path)).collect())
+
+
 def test_quality_measures_and_verdicts(docs):
     rows = {r.doc_id: r for r in quality_rules.quality_report(docs).collect()}
     assert (rows[9].n_words, rows[9].n_repeat_words, rows[9].base_failed) == (80, 80, True)
