@@ -94,3 +94,27 @@ def test_class_weights_sum_to_rows(spark):
     assert sum(r["count"] * r["weight"] for r in rows) == pytest.approx(10)
     assert {r["label"]: round(r["weight"], 6) for r in rows} == {
         "a": round(10 / 18, 6), "b": round(10 / 9, 6), "c": round(10 / 3, 6)}
+
+
+@pytest.mark.parametrize("analyzer", ["word", "char", "char_wb"])
+@pytest.mark.parametrize("lo, hi", [(1, 2), (2, 3), (4, 6)])
+def test_counted_terms_are_those_of_the_expressions(spark, analyzer, lo, hi):
+    texts = ["The cat, the CAT a b", "x", "a  bc\tdéf \U0001f600\U0001f600 ", "", None, " \n ", "İx one two three four"]
+    # Rows of one key are one document, and so are those without a key.
+    df = spark.createDataFrame([(k, t) for k, t in zip([1, 2, 3, 4, 5, None, None], texts)] + [(1, "the cat")], "k int, text string")
+    got = {(r["k"], r["term"]): r["tf"] for r in feats.doc_terms(df, ["k"], "text", analyzer, lo, hi).collect()}
+    plain = feats.explode_terms(df, ["k"], "text", analyzer, lo, hi).groupBy("k", "term").count()
+    assert got == {(r["k"], r["term"]): r["count"] for r in plain.collect()}
+
+
+def test_terms_of_a_document_are_not_shuffled(docs):
+    plan = feats.doc_terms(docs, ["row_id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan
+
+
+def test_vectors_as_arrays_equal_the_long_form(docs):
+    vocab = feats.fit_idf(feats.fit_vocabulary(feats.doc_terms(docs, ["row_id"]), 2, None), 4)
+    long = {(r["row_id"], r["term_id"]): r["value"] for r in feats.tfidf(docs, vocab, ["row_id"]).collect()}
+    rows = feats.tfidf_arrays(docs, vocab).collect()
+    assert len(rows) == len(DOCS) and all(r["indices"] == sorted(r["indices"]) for r in rows)
+    assert {(r["row_id"], k): v for r in rows for k, v in zip(r["indices"], r["values"])} == pytest.approx(long)
