@@ -23,14 +23,17 @@ from pyspark.sql import functions as F
 from postsift.llm.batches import ROW, map_texts
 from postsift.llm.components import connected_components
 from postsift.llm.wordhash import NON_SPACE, combine, find_words, mix
-from postsift.session import bounded_broadcast, materialize
+from postsift.session import materialize
 
 SIZE_STEP = 1.5
 # 64-bit words of the parity bits that stand for a set, and of their short form.
 PARITY_WORDS = 32
 SHORT_WORDS = 4
-# Largest list of pairs, as JSON text, that is broadcast to fetch their sets.
-PAIR_BYTES = 8 << 20
+# Pairs that are broadcast at once to fetch their sets, and how many times the stored sets are read for that.
+PAIRS_AT_ONCE = 1 << 17
+MOST_READS = 32
+# Shingles that pairs may always send at once.
+LEAST_SENT = 1 << 23
 # Standard deviations of the number of empty blocks to allow for.
 EMPTY_MARGIN = 1.0
 
@@ -168,13 +171,27 @@ def _linked(pairs: DataFrame, facts: DataFrame, sets: DataFrame, percent: int) -
     """Those of the pairs (a, b) whose sets are similar enough."""
     differing = F.zip_with("x.parity", "y.parity", lambda p, q: F.bit_count(p.bitwiseXOR(q)))
     bits = F.aggregate(differing, F.lit(0), lambda total, n: total + n)
-    near = pairs.alias("p").join(facts.alias("x"), F.col("p.a") == F.col("x.name")).join(
-        facts.alias("y"), F.col("p.b") == F.col("y.name")).where(_within_reach(bits, percent))
-    sides = bounded_broadcast(near.select("a", "b", F.explode(F.array("a", "b")).alias("name")), PAIR_BYTES)
-    both = sets.select("name", "shingles").join(sides, "name").groupBy("a", "b").agg(F.collect_set("shingles").alias("s"))
-    common = F.size(F.array_intersect(F.col("s")[0], F.col("s")[1]))
-    union = F.size(F.col("s")[0]) + F.size(F.col("s")[1]) - common
-    return materialize(both.where(common * F.lit(100) >= union * F.lit(percent)).select("a", "b"))
+    near = materialize(pairs.alias("p").join(facts.alias("x"), F.col("p.a") == F.col("x.name")).join(
+        facts.alias("y"), F.col("p.b") == F.col("y.name")).where(_within_reach(bits, percent)).select(
+            "a", "b", (F.col("x.size") + F.col("y.size")).alias("size"), F.xxhash64("a", "b").alias("drawn")))
+    # Every pair sends its two sets.  The pairs go in parts, so that a quarter of the stored sets' size is sent at once.
+    n, size = near.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    stored = facts.agg(F.sum("size")).first()[0] or 0
+    parts = min(max(size // max(stored // 4, LEAST_SENT), n // PAIRS_AT_ONCE) + 1, MOST_READS)
+    small = n <= parts * PAIRS_AT_ONCE
+    if not small:
+        # The stored sets are shuffled, too, each time.
+        parts = 2
+    found = []
+    for part in range(parts):
+        sides = near.where(F.pmod("drawn", F.lit(parts)) == part).select(
+            F.struct("a", "b").alias("pair"), F.explode(F.array("a", "b")).alias("name"))
+        both = sets.select("name", "shingles").join(F.broadcast(sides) if small else sides, "name").groupBy("pair").agg(
+            F.collect_set("shingles").alias("s"))
+        common = F.size(F.array_intersect(F.col("s")[0], F.col("s")[1]))
+        union = F.size(F.col("s")[0]) + F.size(F.col("s")[1]) - common
+        found.append(materialize(both.where(common * F.lit(100) >= union * F.lit(percent)).select("pair.a", "pair.b")))
+    return reduce(DataFrame.union, found)
 
 
 def _join_components(roots: DataFrame, links: DataFrame) -> DataFrame:

@@ -220,6 +220,15 @@ def test_languages_and_empty_tables(spark, docs):
     assert language_id.held_out_predictions(docs.limit(0)).count() == 0
 
 
+def test_similarity_is_the_same_however_the_pairs_are_parted(spark, monkeypatch):
+    # Twenty made-up texts, each with five copies in which one word differs.
+    texts = [f"{_prose(100 + k, 60)} w{i} {_prose(200 + k, 60)}" for k in range(20) for i in range(6)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    monkeypatch.setattr(jaccard_join, "LEAST_SENT", 200)
+    found = {r.doc_id: r.component_id for r in jaccard_join.similarity_components(rows).collect()}
+    assert found == {i: i - i % 6 for i in range(120)}
+
+
 def test_shared_passages_are_found(docs):
     found = {(r.doc_id, r.other_id) for r in shared_passages.shared_passages(docs).collect()}
     assert {(2, 1), (3, 1), (8, 1)} <= found and not {4, 5, 6, 7, 10, 11, 12} & {a for a, _ in found}

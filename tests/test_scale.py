@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import time
+from pathlib import Path
+
+from pyspark.sql import functions as F
+
 from postsift.operators.prepare import split_quotas
 from postsift.plans import queries as q
+from postsift.session import materialize
 
 
 def test_quotas_of_classes_with_ten_billion_rows(spark):
@@ -21,3 +27,20 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
     requests = spark.read.parquet(f"{sf0001}/score_requests.parquet")
     requests.repartition(3).write.parquet(f"{tmp_path}/score_requests.parquet")
     assert q.score_stream(spark, str(tmp_path)).count() == q.score_stream(spark, sf0001).count() > 0
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    folder = Path(spark.conf.get("spark.local.dir", "/tmp"))
+
+    def files() -> set[Path]:
+        return set(folder.glob("blockmgr-*/*/shuffle_*"))
+
+    before = files()
+    table = materialize(spark.range(10_000).select(F.xxhash64("id").alias("key")).repartition("key"))
+    # Spark removes the files in the background.
+    for _ in range(50):
+        if files() <= before:
+            break
+        time.sleep(0.2)
+    assert files() <= before
+    assert table.count() == table.distinct().count() == 10_000
