@@ -61,7 +61,8 @@ def preprocess_job(corpus: DataFrame, out_dir: str, cleaner: str = "clean_text",
     reports = {"funnel": prepared.funnel, "split_counts": counts,
                "presplit_label_counts": prepared.presplit, "rare_classes": prepared.rare}
     if input_path:
-        reports["data_version"] = fingerprint_files(spark, input_path)
+        # The reports are written by one task, which must not read all input files itself.
+        reports["data_version"] = materialize(fingerprint_files(spark, input_path))
     write_reports(reports, f"{out_dir}/reports")
     prepared.release()
     return Preprocessed(out_dir=out_dir, rows=rows, labels=labels, funnel=prepared.funnel,

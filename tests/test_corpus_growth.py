@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from postsift.operators.features import colocate
 from postsift.operators.model import LinearModel, predict
+from postsift.plans import preprocessing
 from postsift.plans.corpus_growth import extend_splits, prepare_csv
 from postsift.plans.model_review import compare_labels, explain
 from postsift.plans.preprocessing import prepared_rows
 from postsift.session import job_dir
+from postsift.sources.reports import read_report_part
 
 
 def test_csv_folder_gives_the_same_splits_however_it_is_cut(spark, tmp_path):
@@ -31,6 +35,21 @@ def test_csv_folder_gives_the_same_splits_however_it_is_cut(spark, tmp_path):
     assert found[0] == found[1] == sorted(map(tuple, direct.collect())) and found[0]
 
 
+def test_input_files_are_fingerprinted_by_several_tasks(spark, tmp_path, monkeypatch):
+    def tasks(session, path):
+        def name_task(batches):
+            for _ in batches:
+                yield pa.RecordBatch.from_pydict({"task": [TaskContext.get().taskAttemptId()]})
+
+        return session.range(0, 4, 1, 4).mapInArrow(name_task, "task long")
+
+    monkeypatch.setattr(preprocessing, "fingerprint_files", tasks)
+    corpus = spark.createDataFrame([(i, f"text {i}", "AB"[i % 2]) for i in range(40)], "row_id long, text string, label string")
+    preprocessing.preprocess_job(corpus, str(tmp_path / "out"), input_path="any")
+    found = read_report_part(spark, str(tmp_path / "out/reports"), "data_version", "task long")
+    assert found.distinct().count() == 4
+
+
 def test_reviews_extend_the_splits_without_moving_old_texts(spark):
     old = spark.createDataFrame([("old text", "A", 0, "test"), ("more text", "B", 1, "train")],
                                 "text string, label string, label_id int, split string")
