@@ -107,6 +107,18 @@ def test_counted_terms_are_those_of_the_expressions(spark, analyzer, lo, hi):
     assert got == {(r["k"], r["term"]): r["count"] for r in plain.collect()}
 
 
+@pytest.mark.parametrize("analyzer", ["word", "char", "char_wb"])
+def test_terms_of_documents_that_span_slices(spark, analyzer, monkeypatch):
+    texts = ["\u00a0one\u2003\u3000two\tone ", "two  \x1f one\x85", "", "three\u1680", " \u2028 ", "one two one two"]
+    df = spark.createDataFrame([(k // 5, texts[k % 6]) for k in range(30)], "k int, text string").coalesce(1)
+    plain = feats.explode_terms(df, ["k"], "text", analyzer).groupBy("k", "term").count()
+    want = {(r["k"], r["term"]): r["count"] for r in plain.collect()}
+    # Two or three texts at a time, so documents begin and end anywhere in a slice.
+    monkeypatch.setattr(feats, "slices", lambda texts: ((at, min(3, len(texts) - at)) for at in range(0, len(texts), 3)))
+    rows = feats.doc_terms(df, ["k"], "text", analyzer, colocated=True).collect()
+    assert len(rows) == len(want) and {(r["k"], r["term"]): r["tf"] for r in rows} == want
+
+
 def test_terms_of_a_document_are_not_shuffled(docs):
     plan = feats.doc_terms(docs, ["row_id"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan
