@@ -354,7 +354,7 @@ def fingerprint_files(spark, data_dir):
 def word_ngrams(spark, data_dir):
     """Word unigrams and bigrams per post with counts."""
     counts = feats.doc_terms(posts(spark, data_dir), ["row_id"], "statement", "word", 1, 2)
-    return counts.select("row_id", "term", (F.size(F.split("term", " "))).cast("int").alias("n"),
+    return counts.select("row_id", "term", F.when(F.contains("term", F.lit(" ")), 2).otherwise(1).alias("n"),
                          F.col("tf").cast("long").alias("count"))
 
 
