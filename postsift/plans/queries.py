@@ -402,8 +402,8 @@ def tfidf_features(spark, data_dir):
     """TF-IDF of each request item over the given model's vocabulary."""
     s = _settings(spark, data_dir)
     items = request_items(spark, data_dir)
-    return feats.tfidf(items, table(spark, data_dir, "model_vocab"), REQUEST_KEYS, "text",
-                       s["analyzer"], s["ngram_min"], s["ngram_max"], colocated=True)
+    return feats.tfidf_rows(items, table(spark, data_dir, "model_vocab"), REQUEST_KEYS, "text",
+                            s["analyzer"], s["ngram_min"], s["ngram_max"])
 
 
 def sentiment_score(spark, data_dir):
@@ -424,8 +424,7 @@ def assemble_features(spark, data_dir):
     s = _settings(spark, data_dir)
     items = request_items(spark, data_dir)
     vocab = table(spark, data_dir, "model_vocab")
-    terms = feats.tfidf(items, vocab, REQUEST_KEYS, "text", s["analyzer"], s["ngram_min"],
-                        s["ngram_max"], colocated=True)
+    terms = feats.tfidf_rows(items, vocab, REQUEST_KEYS, "text", s["analyzer"], s["ngram_min"], s["ngram_max"])
     sent = feats.sentiment_score(items, lexicon(spark, data_dir), REQUEST_KEYS, "text",
                                  s["sentiment_weight"], colocated=True)
     z = feats.standardize(sent, "compound", s["sentiment_mean"], s["sentiment_std"])

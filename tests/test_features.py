@@ -130,3 +130,11 @@ def test_vectors_as_arrays_equal_the_long_form(docs):
     rows = feats.tfidf_arrays(docs, vocab).collect()
     assert len(rows) == len(DOCS) and all(r["indices"] == sorted(r["indices"]) for r in rows)
     assert {(r["row_id"], k): v for r in rows for k, v in zip(r["indices"], r["values"])} == pytest.approx(long)
+
+
+def test_vectors_of_single_rows_need_no_aggregate(docs):
+    vocab = feats.fit_idf(feats.fit_vocabulary(feats.doc_terms(docs, ["row_id"]), 2, None), 4)
+    rows = feats.tfidf_rows(docs, vocab, ["row_id"])
+    assert "Aggregate" not in (plan := rows._jdf.queryExecution().executedPlan().toString()) and "Window" not in plan
+    long = {(r["row_id"], r["term_id"]): r["value"] for r in feats.tfidf(docs, vocab, ["row_id"]).collect()}
+    assert {(r["row_id"], r["term_id"]): r["value"] for r in rows.collect()} == pytest.approx(long)
