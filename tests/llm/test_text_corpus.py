@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from itertools import accumulate
 
 import pyarrow as pa
 import pytest
@@ -265,3 +266,18 @@ def test_passage_whose_parts_stand_in_earlier_documents_is_found(spark):
              f"{_prose(7, 40)} {one} {two} {_prose(8, 40)}", f"{_prose(9, 40)} {one} {two} {_prose(10, 40)}"]
     found = _passages_of(spark, texts)
     assert set(found) == {(3, 2)} and found[3, 2].end - found[3, 2].start >= 60
+
+
+def test_texts_without_words_have_no_seeds():
+    assert shared_passages.seeds(pa.array([" ", None, ""])).to_pylist() == [[], [], []]
+
+
+def test_identity_of_edited_word_lists_is_exact():
+    draw = random.Random(5)
+    for _ in range(200):
+        a = [draw.randrange(6) for _ in range(draw.randrange(40))]
+        b = [w for w in a if draw.random() < 0.9] + [draw.randrange(6) for _ in range(draw.randrange(3))]
+        row = [0] * (len(b) + 1)
+        for x in a:
+            row = list(accumulate(range(len(b)), lambda left, k: max(left, row[k + 1], row[k] + (x == b[k])), initial=0))
+        assert shared_passages.identity(a, b) == row[-1] / max(len(a), len(b), 1)
